@@ -23,9 +23,14 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
 
+# The white-space characters trimmed from raw fields: space, tab, line feed, vertical
+# tab, form feed, carriage return.
+BLANKS = " \t\n\x0b\f\r"
+
+
 def strip_blanks(c: Column) -> Column:
-    """Trim every kind of white space (not only spaces) from both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim white space (not only spaces) from both ends."""
+    return F.btrim(c, F.lit(BLANKS))
 
 
 def is_nan_text(c: Column) -> Column:

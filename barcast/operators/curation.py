@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.text import field_status, parse_measure, parse_time_ms
-from barcast.schemas import DAY_MS, MEASURES
+from barcast.functions.text import (
+    DECIMAL_PATTERN,
+    DIGITS_PATTERN,
+    strip_blanks,
+)
+from barcast.schemas import BAR_FIELDS, DAY_MS, MEASURES
 
 
 def day_bucket(time_ms: Column) -> Column:
@@ -25,26 +29,49 @@ def day_bucket(time_ms: Column) -> Column:
     return F.floor(time_ms / F.lit(DAY_MS))
 
 
-def _measures_ok(df: DataFrame) -> Column:
-    ok = F.lit(True)
+def _trimmed(raw: DataFrame) -> DataFrame:
+    """Trim every raw field once; later expressions read the trimmed copies."""
+    return raw.select(
+        "*", *[strip_blanks(F.col(c)).alias(f"_t_{c}") for c in BAR_FIELDS]
+    )
+
+
+def _measure_ok(c: str) -> Column:
+    t = F.col(f"_t_{c}")
+    return t.isNull() | (t == F.lit("")) | (F.lower(t) == F.lit("nan")) | t.rlike(DECIMAL_PATTERN)
+
+
+def _time_ms() -> Column:
+    t = F.col("_t_time")
+    return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
+
+
+def _classified(raw: DataFrame) -> DataFrame:
+    """Raw lines with ``_time_ms`` and ``_nums_ok`` (every measure acceptable)."""
+    nums_ok = F.lit(True)
     for c in MEASURES:
-        ok = ok & (field_status(F.col(c)) != F.lit("bad"))
-    return ok
+        nums_ok = nums_ok & F.coalesce(_measure_ok(c), F.lit(False))
+    return _trimmed(raw).select("*", _time_ms().alias("_time_ms"), nums_ok.alias("_nums_ok"))
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Type every raw line, keeping all of them.
 
     Returns feed_id, time_ms, open, close, high, low, volume (doubles), ingested_at and
-    ``valid``, which is true exactly when the line is accepted by ``curate``.
+    ``valid``, which is true exactly when the line is accepted by ``curate``.  NaN,
+    empty and unparseable measures are null.
     """
-    time_ms = parse_time_ms(F.col("time"))
-    return raw.select(
+    rows = _classified(raw)
+    measures = [
+        F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double")).alias(c)
+        for c in MEASURES
+    ]
+    return rows.select(
         "feed_id",
-        time_ms.alias("time_ms"),
-        *[parse_measure(F.col(c)).alias(c) for c in MEASURES],
+        F.col("_time_ms").alias("time_ms"),
+        *measures,
         "ingested_at",
-        (time_ms.isNotNull() & _measures_ok(raw)).alias("valid"),
+        (F.col("_time_ms").isNotNull() & F.col("_nums_ok")).alias("valid"),
     )
 
 
@@ -54,13 +81,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
     ``bad_time`` (time null or not digits) wins over ``bad_number`` (a measure that is
     neither null, empty, NaN nor a decimal number).  Repeated invalid lines each appear.
     """
-    time_ok = parse_time_ms(F.col("time")).isNotNull()
-    reason = F.when(~time_ok, F.lit("bad_time")).when(~_measures_ok(raw), F.lit("bad_number"))
-    return (
-        raw.select(
-            "feed_id", "time", *MEASURES, "ingested_at", reason.alias("reason")
-        ).where(F.col("reason").isNotNull())
+    rows = _classified(raw)
+    reason = F.when(F.col("_time_ms").isNull(), F.lit("bad_time")).when(
+        ~F.col("_nums_ok"), F.lit("bad_number")
     )
+    return rows.select(
+        "feed_id", "time", *MEASURES, "ingested_at", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
 
 
 def latest_per_key(

@@ -51,12 +51,11 @@ def _day_windows(bars: DataFrame, key: Sequence[str], fill: Sequence[str]) -> Da
     wd = Window.partitionBy(*part).orderBy(F.col("time_ms").desc())
     run = wd.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*part)
-    out = bars.withColumn(
-        "_lrn", F.count(F.lit(1)).over(whole) - F.row_number().over(wd)
+    return bars.select(
+        "*",
+        (F.count(F.lit(1)).over(whole) - F.row_number().over(wd)).alias("_lrn"),
+        *[F.last(c, ignorenulls=True).over(run).alias(f"_f_{c}") for c in fill],
     )
-    for c in fill:
-        out = out.withColumn(f"_f_{c}", F.last(c, ignorenulls=True).over(run))
-    return out
 
 
 def _day_summary(local: DataFrame, key: Sequence[str], fill: Sequence[str]) -> DataFrame:
@@ -75,14 +74,17 @@ def _day_summary(local: DataFrame, key: Sequence[str], fill: Sequence[str]) -> D
     later = wd.rowsBetween(Window.unboundedPreceding, -1)
     upto = wd.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*key)
-    days = days.withColumn(
-        "_offset", F.sum("_cnt").over(whole) - F.sum("_cnt").over(upto)
-    ).withColumn("n_bars", F.sum("_cnt").over(whole))
-    for c in fill:
-        days = days.withColumn(f"_carry_{c}", F.last(f"_first_{c}", ignorenulls=True).over(later))
-        days = days.withColumn(
-            f"_lastpos_{c}", F.max(F.col("_offset") + F.col(f"_last_{c}")).over(whole)
-        )
+    # One select per window stage, so all columns share one Window operator.
+    days = days.select(
+        "*",
+        (F.sum("_cnt").over(whole) - F.sum("_cnt").over(upto)).alias("_offset"),
+        F.sum("_cnt").over(whole).alias("n_bars"),
+        *[F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_carry_{c}") for c in fill],
+    )
+    days = days.select(
+        "*",
+        *[F.max(F.col("_offset") + F.col(f"_last_{c}")).over(whole).alias(f"_lastpos_{c}") for c in fill],
+    )
     if fill:
         lastpos = [F.col(f"_lastpos_{c}") for c in fill]
         any_missing = F.lit(False)
@@ -197,3 +199,23 @@ def truncate(clean: DataFrame, rows_dropped) -> DataFrame:
     drop = rows_dropped if not isinstance(rows_dropped, int) else F.lit(rows_dropped)
     n = F.col("n") - drop
     return clean.withColumn("n", n).where(F.col("pos") < F.col("n"))
+
+
+def previous_in_series(
+    bars: DataFrame, value: str = "time_ms", out: str = "prev", key: Sequence[str] = KEY
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the series by time (null for the
+    first row).  Computed per (key, day); the first row of a day takes the last value of
+    the nearest earlier day from a per-day summary."""
+    bars = _with_day(bars)
+    part = [*key, "day"]
+    w = Window.partitionBy(*part).orderBy("time_ms")
+    local = bars.withColumn("_lag", F.lag(value).over(w))
+    days = bars.groupBy(*part).agg(F.max_by(value, "time_ms").alias("_last"))
+    wd = Window.partitionBy(*key).orderBy("day")
+    days = days.select(*part, F.lag("_last").over(wd).alias("_carry"))
+    return (
+        local.join(days, part)
+        .withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry")))
+        .drop("_lag", "_carry")
+    )
