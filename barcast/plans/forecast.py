@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import epoch_ms_to_timestamp, percent_error
-from barcast.operators import models, series, split
+from barcast.operators import binned_tree, models, series, split
 from barcast.plans import bars as bar_tables
 from barcast.runtime import cut_lineage
 from barcast.schemas import DEFAULT_HORIZON, DEFAULT_SEED, DEFAULT_TEST_FRACTION, MEASURES
@@ -96,7 +96,16 @@ class Forecast:
             self._tree = models.fit_tree(self.train, self.key)
         return self._tree
 
+    @property
+    def binned_tree(self):
+        if getattr(self, "_binned", None) is None:
+            self._binned = binned_tree.fit_binned_tree(self.train, self.key)
+        return self._binned
+
     def predict(self, rows: DataFrame, model: str, x: str = "close") -> DataFrame:
+        if model == "binned_tree":
+            edges, tree = self.binned_tree
+            return binned_tree.predict_binned_tree(rows, edges, tree, self.key, x)
         if model == "linear":
             return models.predict_linear(rows, self.linear, self.key, x)
         if model == "tree":
