@@ -38,6 +38,8 @@ class ForecastSettings:
     seed: int = DEFAULT_SEED
     test_fraction: float = DEFAULT_TEST_FRACTION
     alignment: str = "lagged"
+    # Column whose value names the series in the split hash text.
+    split_on: str = "feed_id"
 
 
 class Forecast:
@@ -76,7 +78,10 @@ class Forecast:
         if self._pool is None:
             pool = series.training_pool(self.labelled, self.settings.horizon)
             self._pool = cut_lineage(
-                split.assign_test(pool, self.settings.seed, self.settings.test_fraction, self.key)
+                split.assign_test(
+                    pool, self.settings.seed, self.settings.test_fraction, self.key,
+                    series=self.settings.split_on,
+                )
             )
         return self._pool
 

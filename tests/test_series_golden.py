@@ -24,7 +24,7 @@ def golden(spark):
     bars = spark.createDataFrame(
         rows, "feed_id long, symbol string, time_ms long, open double, close double, high double, low double, volume double"
     )
-    return Forecast(cleaned(bars), ForecastSettings(horizon=2))
+    return Forecast(cleaned(bars), ForecastSettings(horizon=2, split_on="symbol"))
 
 
 def test_labels_count_rows_not_minutes(golden):
@@ -107,6 +107,8 @@ def test_zero_future_gives_null_error(spark):
 
 
 def test_hand_computed_values(golden):
+    roles = {r.pos: r.is_test for r in golden.pool.collect()}
+    assert sorted(p for p, t in roles.items() if t) == [5, 6]
     line = golden.linear.collect()[0]
     assert line.slope == pytest.approx(100 / 113, rel=1e-12)
     assert line.intercept == pytest.approx(366 / 113, rel=1e-12)
