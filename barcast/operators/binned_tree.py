@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.runtime import join_per_series
+from barcast.runtime import join_small
 
 KEY = ("feed_id",)
 
@@ -46,7 +46,7 @@ def fit_binned_tree(
     Node ids are heap-ordered: children of node i are 2i and 2i+1, the root is 1."""
     key = list(key)
     edges = _bin_edges(train, key, x, bins)
-    rows = join_per_series(train.select(*key, x, y), edges, key).select(
+    rows = join_small(train.select(*key, x, y), edges, key).select(
         *key, _bin_of(F.col(x), F.col("_edges")).alias("_bin"), F.col(y).alias("_y"),
         F.lit(1).cast("long").alias("_node"),
     )
@@ -95,7 +95,7 @@ def predict_binned_tree(
 ) -> DataFrame:
     """Route each row down its series' tree to a leaf and take the leaf's value."""
     key = list(key)
-    scored = join_per_series(rows, edges, key).withColumn("_bin", _bin_of(F.col(x), F.col("_edges")))
+    scored = join_small(rows, edges, key).withColumn("_bin", _bin_of(F.col(x), F.col("_edges")))
     scored = scored.withColumn("_node", F.lit(1).cast("long")).withColumn("_done", F.lit(None).cast("double"))
     nodes = tree.select(*key, F.col("node").alias("_node"), "split_bin", "value")
     for _ in range(max_depth + 1):

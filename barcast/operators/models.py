@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import to_float32
-from barcast.runtime import join_per_series
+from barcast.runtime import join_small
 
 KEY = ("feed_id",)
 
@@ -58,7 +58,7 @@ def predict_linear(
     out: str = "prediction",
 ) -> DataFrame:
     """Score ``x`` with the series' line; rows of series without a line are dropped."""
-    joined = join_per_series(rows, model.select(*key, "slope", "intercept"), list(key))
+    joined = join_small(rows, model.select(*key, "slope", "intercept"), list(key))
     return joined.withColumn(out, F.col("intercept") + F.col("slope") * F.col(x)).drop(
         "slope", "intercept"
     )

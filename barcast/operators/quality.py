@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.text import field_status, parse_time_ms, strip_blanks, time_status
+from barcast.functions.text import field_status, time_status
 from barcast.operators import series
 from barcast.schemas import BAR_FIELDS, DAY_MS, MEASURES, MINUTE_MS
 from barcast.sources.envelopes import BOM, without_bom

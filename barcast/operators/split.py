@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.runtime import join_per_series
+from barcast.runtime import join_small
 from barcast.schemas import DEFAULT_SEED, DEFAULT_TEST_FRACTION
 
 KEY = ("feed_id",)
@@ -68,12 +68,12 @@ def assign_test(
     wr = Window.partitionBy(*key, "_prefix").orderBy("_h", "time_ms")
     candidates = rows.select(*key, "_prefix", "_h", "time_ms")
     thresholds = (
-        join_per_series(candidates, cut, [*key, "_prefix"])
+        join_small(candidates, cut, [*key, "_prefix"])
         .withColumn("_r", F.row_number().over(wr))
         .where(F.col("_r") == F.col("_need"))
         .select(*key, F.col("_h").alias("_th"), F.col("time_ms").alias("_tt"))
     )
-    out = join_per_series(rows, thresholds, key, "left")
+    out = join_small(rows, thresholds, key, "left")
     is_test = F.coalesce(
         (F.col("_h") < F.col("_th"))
         | ((F.col("_h") == F.col("_th")) & (F.col("time_ms") <= F.col("_tt"))),

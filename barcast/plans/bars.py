@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.numeric import epoch_ms_to_timestamp
 from barcast.operators.curation import latest_per_key, parse_lines, quarantine
-from barcast.runtime import join_per_series
+from barcast.runtime import join_small
 from barcast.schemas import MEASURES
 from barcast.sources import envelopes, tables
 
@@ -55,7 +55,7 @@ def _json_candidates(docs: DataFrame) -> DataFrame:
 
 def _finish(spark: SparkSession, root: str, kept: DataFrame) -> DataFrame:
     symbols = tables.feed_symbols(spark, root).select("feed_id", "symbol", "format")
-    out = join_per_series(kept, symbols, "feed_id", "left")
+    out = join_small(kept, symbols, "feed_id", "left")
     return out.withColumn("time", epoch_ms_to_timestamp(F.col("time_ms")))
 
 

@@ -31,6 +31,7 @@ from barcast.plans import bars as bar_tables
 from barcast.plans.forecast import Forecast, ForecastSettings, cleaned
 from barcast.plans.pipelines import VALIDATION_COLUMNS, OutputCheckFailed
 from barcast.schemas import VALIDATION
+from barcast.runtime import join_small
 
 COMPLETED = T.StructType(
     [
@@ -56,7 +57,7 @@ def read_output(spark: SparkSession, out: str) -> DataFrame:
         parts = spark.read.schema(schema).parquet(f"{out}/parts")
     except Exception:
         return spark.createDataFrame([], VALIDATION)
-    return parts.join(F.broadcast(done), ["feed_id", "run"]).select(*VALIDATION_COLUMNS)
+    return join_small(parts, done, ["feed_id", "run"]).select(*VALIDATION_COLUMNS)
 
 
 def run(
@@ -75,7 +76,7 @@ def run(
         pending.unpersist()
         return None
     run_id = uuid.uuid4().hex
-    todo = bars.join(F.broadcast(pending), "feed_id")
+    todo = join_small(bars, pending, "feed_id")
     v = Forecast(cleaned(todo), settings).validations().select(*VALIDATION_COLUMNS)
     v.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy(
         "run", "model", "symbol"

@@ -9,8 +9,7 @@ from barcast.operators import quality
 from barcast.operators.curation import parse_lines
 from barcast.plans import bars as bar_tables
 from barcast.plans.forecast import cleaned
-from barcast.runtime import join_per_series
-from barcast.schemas import MEASURES
+from barcast.runtime import join_small
 from barcast.sources import tables
 
 
@@ -89,7 +88,7 @@ def feed_manifest_check(spark: SparkSession, root: str) -> DataFrame:
     f = tables.feeds(spark, root)
     p = tables.pairs(spark, root).select("pair_id", "symbol")
     counts = _per_feed_counts(spark, root)
-    m = f.join(F.broadcast(p), "pair_id", "left").join(counts, "feed_id", "left")
+    m = join_small(f, p, "pair_id", "left").join(counts, "feed_id", "left")
     last = F.regexp_extract(F.col("path"), r"([^/]*)/?$", 1)
     path_symbol = F.lower(
         F.when(F.col("format") == "csv", F.regexp_replace(last, r"(?i)\.csv$", "")).otherwise(last)
@@ -143,11 +142,12 @@ def pair_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("cleaned"), F.lit(0)).cast("long").alias("cleaned"),
         F.count_if(F.coalesce(F.col("n"), F.lit(0)) >= 90).cast("long").alias("modelled_feeds"),
     )
-    total = bars.agg(F.sum("bars").alias("total"))
-    out = per_pair.join(F.broadcast(p), "pair_id", "left").crossJoin(F.broadcast(total))
+    # The grand total is one number, computed by a global aggregate.
+    total = bars.agg(F.sum("bars")).first()[0]
+    out = join_small(per_pair, p, "pair_id", "left")
     return out.select(
         "pair_id", "symbol", "feeds", "venues", "raw_lines", "bars", "cleaned", "modelled_feeds",
-        (F.col("bars") / F.col("total")).alias("share"),
+        F.try_divide(F.col("bars"), F.lit(total).cast("long")).alias("share"),
     )
 
 
@@ -160,10 +160,10 @@ def cross_venue_join(spark: SparkSession, root: str) -> DataFrame:
         f.join(base, "pair_id")
         .where(F.col("feed_id") != F.col("base_feed_id"))
         .select("pair_id", "base_feed_id", F.col("feed_id").alias("other_feed_id"))
-        .join(F.broadcast(p), "pair_id", "left")
+        .join(p, "pair_id", "left")
     )
     c = cleaned(bar_tables.unified_bars_df(spark, root)).select("feed_id", "time_ms", "close")
-    base_rows = join_per_series(
+    base_rows = join_small(
         c.withColumnRenamed("feed_id", "base_feed_id").withColumnRenamed("close", "base_close"),
         others.select("pair_symbol", "base_feed_id", "other_feed_id"),
         "base_feed_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import series
 from barcast.plans import bars as bar_tables
-from barcast.plans.forecast import Forecast, ForecastSettings, cleaned, forecast
+from barcast.plans.forecast import cleaned, forecast
 from barcast.schemas import MEASURES
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: lineage cuts and size-checked joins to per-series tables."""
+"""Session-level helpers: lineage cuts and size-checked joins to small tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A per-series table (one or a few rows per series) is broadcast when it has at most
-# this many rows; beyond it the join is left to a shuffle join, where adaptive execution
-# splits the partitions of hot series.
+# A small side (a manifest, or one or a few rows per series, file or day) is broadcast
+# when it has at most this many rows; beyond it the join is left to a shuffle join,
+# where adaptive execution splits the partitions of hot keys.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -36,13 +36,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def join_per_series(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a large table to a per-series table, broadcasting the latter when its row
-    count is under ``BROADCAST_ROW_LIMIT``.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large table to a table expected to be small (a manifest, or a few rows per
+    series, file or day), broadcasting the latter only when its row count is at most
+    ``BROADCAST_ROW_LIMIT``.
 
     Keys of the large table can be very skewed (one series may hold a large share of
-    all rows), so a shuffle join on the series key is avoided whenever the per-series
-    side is provably small; the count is taken on the small side only.
+    all rows), so a shuffle join on the key is avoided whenever the small side is
+    proven small; the count is taken on the small side only.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= BROADCAST_ROW_LIMIT:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barcast.schemas import BAR_FIELDS, RAW_CSV, TYPED_CSV
+from barcast.runtime import join_small
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -32,7 +33,7 @@ def write_feed_files(
     """Write each feed's rows as CSV with a header, in a folder named by its manifest
     path.  ``lines`` needs feed_id and ``columns``; ``feeds`` feed_id and path."""
     manifest = feeds.select("feed_id", "path")
-    rows = lines.join(F.broadcast(manifest), "feed_id").select("path", *columns)
+    rows = join_small(lines, manifest, "feed_id").select("path", *columns)
     (
         rows.repartition("path")
         .write.mode(mode)
@@ -44,7 +45,7 @@ def write_feed_files(
 
 def _with_feed_id(spark: SparkSession, scanned: DataFrame, feeds: DataFrame) -> DataFrame:
     manifest = feeds.select("feed_id", "path")
-    return scanned.join(F.broadcast(manifest), "path")
+    return join_small(scanned, manifest, "path")
 
 
 def scan_strings(spark: SparkSession, src: str, feeds: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def scan_by_header(
             f"{names}: " + "; ".join(f"{r['file']}: {r['header']!r}" for r in wrong)
         )
     string_schema = ", ".join(f"_c{i} string" for i in range(k))
-    body = text.join(F.broadcast(headers.select("file", "_hid", "_h")), "file").where(
+    body = join_small(text, headers.select("file", "_hid", "_h"), "file").where(
         (F.col("start") != 0) | (F.col("_id") != F.col("_hid"))
     )
     parsed = body.select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from barcast.runtime import join_small
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,5 +35,4 @@ def feed_symbols(spark: SparkSession, root: str) -> DataFrame:
     """feed_id, pair_id, symbol (the pair's), format, venue, for every feed."""
     f = feeds(spark, root).select("feed_id", "pair_id", "format", "venue")
     p = pairs(spark, root).select("pair_id", "symbol")
-    # pairs is a fixed-size dimension table; the manifest is one row per feed.
-    return f.join(F.broadcast(p), "pair_id", "left")
+    return join_small(f, p, "pair_id", "left")

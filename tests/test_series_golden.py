@@ -6,7 +6,6 @@ training range.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from barcast.plans.forecast import Forecast, ForecastSettings, cleaned
 
