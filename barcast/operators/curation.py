@@ -36,9 +36,16 @@ def _trimmed(raw: DataFrame) -> DataFrame:
     )
 
 
+def _measure(c: str) -> Column:
+    """The trimmed field as a double when it is a decimal number, else null."""
+    t = F.col(f"_t_{c}")
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
 def _measure_ok(c: str) -> Column:
+    """The field is null, empty, NaN or a decimal number (its ``_v_`` value is set)."""
     t = F.col(f"_t_{c}")
-    return t.isNull() | (t == F.lit("")) | (F.lower(t) == F.lit("nan")) | t.rlike(DECIMAL_PATTERN)
+    return t.isNull() | (t == F.lit("")) | F.col(f"_v_{c}").isNotNull() | (F.lower(t) == F.lit("nan"))
 
 
 def _time_ms() -> Column:
@@ -47,11 +54,13 @@ def _time_ms() -> Column:
 
 
 def _classified(raw: DataFrame) -> DataFrame:
-    """Raw lines with ``_time_ms`` and ``_nums_ok`` (every measure acceptable)."""
+    """Raw lines with typed measures ``_v_<c>``, ``_time_ms`` and ``_nums_ok`` (every
+    measure acceptable).  Each field is trimmed and matched once."""
+    typed = _trimmed(raw).select("*", *[_measure(c).alias(f"_v_{c}") for c in MEASURES])
     nums_ok = F.lit(True)
     for c in MEASURES:
         nums_ok = nums_ok & F.coalesce(_measure_ok(c), F.lit(False))
-    return _trimmed(raw).select("*", _time_ms().alias("_time_ms"), nums_ok.alias("_nums_ok"))
+    return typed.select("*", _time_ms().alias("_time_ms"), nums_ok.alias("_nums_ok"))
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
@@ -62,14 +71,10 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     empty and unparseable measures are null.
     """
     rows = _classified(raw)
-    measures = [
-        F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double")).alias(c)
-        for c in MEASURES
-    ]
     return rows.select(
         "feed_id",
         F.col("_time_ms").alias("time_ms"),
-        *measures,
+        *[F.col(f"_v_{c}").alias(c) for c in MEASURES],
         "ingested_at",
         (F.col("_time_ms").isNotNull() & F.col("_nums_ok")).alias("valid"),
     )
