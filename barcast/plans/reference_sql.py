@@ -246,3 +246,185 @@ TREE_VALIDATION_SQL = _with(
 ALIGNED_TREE_VALIDATION_SQL = _with(
     _validation(_TREE_PREDICT.format(v="e.close", probe="e")).format(join="")
 )
+
+
+# Reports over raw lines, envelope elements and bars.
+
+INPUT_SHAPE_SQL = _with(
+    """, raw AS (SELECT feed_id, count(*) AS raw_lines FROM bar_rows GROUP BY feed_id),
+    docs AS (SELECT feed_id, count(*) AS documents FROM bar_docs GROUP BY feed_id),
+    elems AS (SELECT feed_id, count(*) AS elements FROM elements GROUP BY feed_id)
+SELECT feed_id, coalesce(raw_lines, 0) AS raw_lines, coalesce(documents, 0) AS documents,
+       coalesce(elements, 0) AS elements, CAST(6 AS INTEGER) AS columns
+FROM raw FULL JOIN docs USING (feed_id) FULL JOIN elems USING (feed_id)"""
+)
+
+_DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _field_status(t: str, number: str) -> str:
+    return (
+        f"CASE WHEN coalesce({t}, '') = '' THEN 'null' WHEN lower({t}) = 'nan' THEN 'nan' "
+        f"WHEN {number} THEN 'num' ELSE 'bad' END"
+    )
+
+
+NAN_TEXT_COUNTS_SQL = _with(
+    ", statuses AS ("
+    + " UNION ALL ".join(
+        f"SELECT feed_id, '{c}' AS column_name, "
+        + _field_status(
+            f"t_{c}",
+            f"regexp_full_match(t_{c}, '[0-9]+') AND try_cast(t_{c} AS BIGINT) IS NOT NULL"
+            if c == "time"
+            else f"regexp_full_match(t_{c}, {_DECIMAL})",
+        )
+        + " AS s FROM lines"
+        for c in ("time", "open", "close", "high", "low", "volume")
+    )
+    + """)
+SELECT feed_id, column_name,
+       count(*) FILTER (WHERE s = 'nan') AS nan_count,
+       count(*) FILTER (WHERE s = 'null') AS null_count,
+       count(*) FILTER (WHERE s = 'bad') AS bad_count
+FROM statuses GROUP BY feed_id, column_name"""
+)
+
+DUPLICATE_LINE_REPORT_SQL = _with(
+    """, valid_lines AS (
+        SELECT feed_id, time_ms, open, close, high, low, volume, ingested_at FROM parsed WHERE valid),
+    per_time AS (
+        SELECT feed_id, time_ms, count(*) AS lines,
+               count(DISTINCT (open, close, high, low, volume, ingested_at)) AS distinct_lines,
+               count(DISTINCT (open, close, high, low, volume)) AS versions
+        FROM valid_lines GROUP BY feed_id, time_ms)
+SELECT feed_id, sum(lines) AS lines, sum(lines) - sum(distinct_lines) AS exact_repeats,
+       count(*) AS keys, count(*) FILTER (WHERE versions >= 2) AS conflicting_keys,
+       sum(lines) - count(*) AS superseded
+FROM per_time GROUP BY feed_id"""
+)
+
+OHLC_CONSISTENCY_SQL = _with(
+    """, rules AS (
+        SELECT feed_id, time_ms, open, close, high, low, volume,
+               coalesce(high < low, false) AS high_below_low,
+               coalesce(open > high OR open < low, false) AS open_outside,
+               coalesce(close > high OR close < low, false) AS close_outside,
+               coalesce(open <= 0 OR close <= 0 OR high <= 0 OR low <= 0, false) AS non_positive,
+               coalesce(volume < 0, false) AS negative_volume
+        FROM unified)
+SELECT * FROM rules
+WHERE high_below_low OR open_outside OR close_outside OR non_positive OR negative_volume"""
+)
+
+GAP_REPORT_SQL = _with(
+    """, steps AS (
+        SELECT feed_id, time_ms, lag(time_ms) OVER (PARTITION BY feed_id ORDER BY time_ms) AS prev
+        FROM unified)
+SELECT feed_id, make_timestamp((prev + 60000) * 1000) AS gap_start,
+       make_timestamp((time_ms - 60000) * 1000) AS gap_end,
+       CAST(floor((time_ms - prev - 120000) / 60000) + 1 AS BIGINT) AS missing_minutes
+FROM steps WHERE time_ms - prev > 60000"""
+)
+
+MINUTE_COVERAGE_SQL = _with(
+    """, spans AS (
+        SELECT feed_id, symbol, min(time_ms) AS first_ms, max(time_ms) AS last_ms, count(*) AS bars,
+               CAST(floor((max(time_ms) - min(time_ms)) / 60000) + 1 AS BIGINT) AS span_minutes
+        FROM unified GROUP BY feed_id, symbol),
+    kept AS (SELECT feed_id, count(*) AS cleaned_bars FROM clean GROUP BY feed_id)
+SELECT feed_id, symbol, make_timestamp(first_ms * 1000) AS first_time,
+       make_timestamp(last_ms * 1000) AS last_time, bars, span_minutes,
+       span_minutes - bars AS missing_minutes, bars / span_minutes AS coverage,
+       coalesce(cleaned_bars, 0) AS cleaned_bars
+FROM spans LEFT JOIN kept USING (feed_id)"""
+)
+
+LATE_ARRIVAL_REPORT_SQL = _with(
+    """, lateness AS (
+        SELECT feed_id, CAST(make_timestamp(time_ms * 1000) AS DATE) AS day,
+               epoch_us(ingested_at) - (time_ms + 60000) * 1000 AS late_us
+        FROM parsed WHERE valid)
+SELECT feed_id, day, count(*) AS lines,
+       count(*) FILTER (WHERE late_us > 3600000000) AS late_hour,
+       count(*) FILTER (WHERE late_us > 86400000000) AS late_day,
+       CAST(floor(max(late_us) / 1000000) AS BIGINT) AS max_lateness_s
+FROM lateness GROUP BY feed_id, day"""
+)
+
+# Whole-table scoring, held-out metrics and the comparisons built on the validations.
+
+
+def _scoring_full(prediction: str, join: str) -> str:
+    return f""", scored AS (
+        SELECT r.feed_id, r.time_ms, r.close, r.future, {prediction} AS prediction,
+               s.feed_id IS NOT NULL AS in_pool, coalesce(s.is_test, false) AS is_test
+        FROM labelled r {join}
+        LEFT JOIN split s ON s.feed_id = r.feed_id AND s.time_ms = r.time_ms)
+SELECT feed_id, time_ms, close, future, prediction,
+       (future - prediction) / nullif(future, 0) * 100 AS error_pct, in_pool, is_test
+FROM scored"""
+
+
+LINEAR_SCORING_FULL_SQL = _with(
+    _scoring_full("m.intercept + m.slope * r.close", "JOIN line m ON m.feed_id = r.feed_id")
+)
+
+TREE_SCORING_FULL_SQL = _with(
+    _scoring_full(
+        _TREE_PREDICT.format(v="r.close", probe="r"),
+        "JOIN (SELECT DISTINCT feed_id FROM leaf) t ON t.feed_id = r.feed_id",
+    )
+)
+
+HOLDOUT_METRICS_SQL = _with(
+    f""", tests AS (
+        SELECT 'linear' AS model, r.feed_id, r.future, m.intercept + m.slope * r.close AS prediction
+        FROM split r JOIN line m ON m.feed_id = r.feed_id WHERE r.is_test
+        UNION ALL
+        SELECT 'tree', r.feed_id, r.future, {_TREE_PREDICT.format(v="r.close", probe="r")}
+        FROM split r JOIN (SELECT DISTINCT feed_id FROM leaf) t ON t.feed_id = r.feed_id
+        WHERE r.is_test)
+SELECT feed_id, model, count(*) AS n_test, avg(abs(future - prediction)) AS mae,
+       sqrt(avg((future - prediction) * (future - prediction))) AS rmse,
+       avg(abs((future - prediction) / nullif(future, 0) * 100)) AS mape
+FROM tests GROUP BY feed_id, model"""
+)
+
+_LINEAR_ROWS = _validation("l.intercept + l.slope * e.lag_close").format(
+    join="JOIN line l USING (feed_id)"
+)
+_TREE_ROWS = _validation(_TREE_PREDICT.format(v="e.lag_close", probe="e")).format(join="")
+
+MODEL_COMPARISON_SQL = _with(
+    f""", linear_rows AS ({_LINEAR_ROWS}),
+    tree_rows AS ({_TREE_ROWS}),
+    lm AS (SELECT feed_id, symbol, avg(abs(CAST(error_pct AS DOUBLE))) AS linear_mape
+           FROM linear_rows GROUP BY feed_id, symbol),
+    tm AS (SELECT feed_id, avg(abs(CAST(error_pct AS DOUBLE))) AS tree_mape
+           FROM tree_rows GROUP BY feed_id)
+SELECT feed_id, symbol, linear_mape, tree_mape,
+       CASE WHEN linear_mape IS NULL OR tree_mape IS NULL THEN 'tie'
+            WHEN linear_mape < tree_mape THEN 'linear'
+            WHEN linear_mape > tree_mape THEN 'tree' ELSE 'tie' END AS better
+FROM lm LEFT JOIN tm USING (feed_id)"""
+)
+
+VALIDATION_SHAPE_CHECK_SQL = _with(
+    f""", linear_rows AS ({_LINEAR_ROWS}),
+    tree_rows AS ({_TREE_ROWS}),
+    outputs AS (
+        SELECT 'linear' AS model, feed_id, error_pct FROM linear_rows
+        UNION ALL SELECT 'tree', feed_id, error_pct FROM tree_rows),
+    feeds_kept AS (SELECT feed_id, max(n) AS n FROM clean GROUP BY feed_id),
+    models AS (SELECT * FROM (VALUES ('linear'), ('tree')) v(model)),
+    counted AS (
+        SELECT m.model, f.feed_id, f.n,
+               (SELECT count(*) FROM outputs o WHERE o.model = m.model AND o.feed_id = f.feed_id) AS rows,
+               (SELECT count(*) FROM outputs o WHERE o.model = m.model AND o.feed_id = f.feed_id
+                                                 AND o.error_pct IS NULL) AS null_error
+        FROM feeds_kept f, models m)
+SELECT model, feed_id, rows, CAST(5 AS INTEGER) AS columns,
+       rows = 30 OR (rows = 0 AND n < 90) AS ok, null_error
+FROM counted"""
+)

@@ -152,10 +152,8 @@ def validation_shape_check(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("error_pct").isNull()).alias("null_error"),
     )
-    models_ = feeds.crossJoin(
-        spark.createDataFrame([("linear",), ("tree",)], "model string")
-    ) if False else feeds.withColumn("model", F.explode(F.array(F.lit("linear"), F.lit("tree"))))
-    out = models_.join(v, ["model", "feed_id"], "left")
+    per_model = feeds.withColumn("model", F.explode(F.array(F.lit("linear"), F.lit("tree"))))
+    out = per_model.join(v, ["model", "feed_id"], "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     ok = (rows == h) | ((rows == 0) & (F.col("n") < 3 * h))
     return out.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -21,6 +23,9 @@ def _normalise(df: pd.DataFrame, float32: set[str]) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        present = s.dropna()
+        if s.dtype == object and len(present) and isinstance(present.iloc[0], datetime.date):
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

@@ -1,9 +1,9 @@
-"""Every bar, series and model job against its reference SQL, on two data sets: the
-small one with dirty lines and the odd one with nulls and repeated keys."""
+"""Every bar, series, model and report job against its reference SQL, on two data
+sets: the small one with dirty lines and the odd one with nulls and repeated keys."""
 
 import pytest
 
-from barcast.plans import bars, reference_sql, series_jobs
+from barcast.plans import bars, reference_sql, reports, series_jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -30,6 +30,18 @@ JOBS = [
     ("tree_validation", series_jobs.tree_validation, FLOAT32),
     ("aligned_linear_validation", series_jobs.aligned_linear_validation, FLOAT32),
     ("aligned_tree_validation", series_jobs.aligned_tree_validation, FLOAT32),
+    ("linear_scoring_full", series_jobs.linear_scoring_full, set()),
+    ("tree_scoring_full", series_jobs.tree_scoring_full, set()),
+    ("holdout_metrics", series_jobs.holdout_metrics, set()),
+    ("model_comparison", series_jobs.model_comparison, set()),
+    ("validation_shape_check", series_jobs.validation_shape_check, set()),
+    ("input_shape", reports.input_shape, set()),
+    ("nan_text_counts", reports.nan_text_counts, set()),
+    ("duplicate_line_report", reports.duplicate_line_report, set()),
+    ("ohlc_consistency", reports.ohlc_consistency, set()),
+    ("gap_report", reports.gap_report, set()),
+    ("minute_coverage", reports.minute_coverage, set()),
+    ("late_arrival_report", reports.late_arrival_report, set()),
 ]
 
 
