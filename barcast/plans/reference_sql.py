@@ -428,3 +428,91 @@ SELECT model, feed_id, rows, CAST(5 AS INTEGER) AS columns,
        rows = 30 OR (rows = 0 AND n < 90) AS ok, null_error
 FROM counted"""
 )
+
+# Manifest, pair and delivery reports.
+
+PAIR_SUMMARY_SQL = _with(
+    """, raw AS (SELECT feed_id, count(*) AS raw_lines FROM bar_rows GROUP BY feed_id),
+    present AS (SELECT feed_id, count(*) AS bars FROM unified GROUP BY feed_id),
+    kept AS (SELECT feed_id, count(*) AS cleaned FROM clean GROUP BY feed_id),
+    per_feed AS (
+        SELECT f.feed_id, f.pair_id, f.venue, coalesce(raw_lines, 0) AS raw_lines,
+               coalesce(bars, 0) AS bars, coalesce(cleaned, 0) AS cleaned
+        FROM feeds f LEFT JOIN raw USING (feed_id) LEFT JOIN present USING (feed_id)
+        LEFT JOIN kept USING (feed_id))
+SELECT f.pair_id, p.symbol, count(*) AS feeds, count(DISTINCT f.venue) AS venues,
+       sum(f.raw_lines) AS raw_lines, sum(f.bars) AS bars, sum(f.cleaned) AS cleaned,
+       count(*) FILTER (WHERE f.cleaned >= 90) AS modelled_feeds,
+       sum(f.bars) / (SELECT count(*) FROM unified) AS share
+FROM per_feed f LEFT JOIN pairs p ON p.pair_id = f.pair_id
+GROUP BY f.pair_id, p.symbol"""
+)
+
+CROSS_VENUE_JOIN_SQL = _with(
+    """, base AS (SELECT pair_id, min(feed_id) AS base_feed_id FROM feeds GROUP BY pair_id),
+    others AS (
+        SELECT b.pair_id, b.base_feed_id, f.feed_id AS other_feed_id
+        FROM base b JOIN feeds f ON f.pair_id = b.pair_id AND f.feed_id <> b.base_feed_id)
+SELECT p.symbol AS pair_symbol, o.base_feed_id, o.other_feed_id, c.time_ms,
+       c.close AS base_close, oc.close AS other_close
+FROM others o
+LEFT JOIN pairs p ON p.pair_id = o.pair_id
+JOIN clean c ON c.feed_id = o.base_feed_id
+LEFT JOIN clean oc ON oc.feed_id = o.other_feed_id AND oc.time_ms = c.time_ms"""
+)
+
+FEED_MANIFEST_CHECK_SQL = _with(
+    r""", raw AS (SELECT feed_id, count(*) AS raw_lines FROM bar_rows GROUP BY feed_id),
+    docs AS (SELECT feed_id, count(*) AS documents FROM bar_docs GROUP BY feed_id),
+    present AS (
+        SELECT feed_id, count(*) AS bars, min(time_ms) AS first_ms, max(time_ms) AS last_ms
+        FROM unified GROUP BY feed_id),
+    manifest AS (
+        SELECT f.feed_id, f.format, f.path, p.symbol,
+               f.listed_at AT TIME ZONE 'UTC' AS listed_at,
+               f.delisted_at AT TIME ZONE 'UTC' AS delisted_at,
+               coalesce(raw_lines, 0) AS raw_lines, coalesce(documents, 0) AS documents,
+               coalesce(bars, 0) AS bars, first_ms, last_ms,
+               regexp_extract(f.path, '([^/]*)/?$', 1) AS last_part
+        FROM feeds f LEFT JOIN pairs p USING (pair_id) LEFT JOIN raw USING (feed_id)
+        LEFT JOIN docs USING (feed_id) LEFT JOIN present USING (feed_id)),
+    named AS (
+        SELECT *, lower(CASE WHEN format = 'csv'
+                             THEN regexp_replace(last_part, '\.[cC][sS][vV]$', '')
+                             ELSE last_part END) AS path_symbol
+        FROM manifest)
+SELECT feed_id, path_symbol,
+       coalesce(path_symbol = lower(symbol), false) AS symbol_ok,
+       CASE WHEN format = 'csv' THEN lower(path) LIKE '%.csv' AND documents = 0
+            WHEN format = 'json' THEN path LIKE '%/' AND raw_lines = 0
+            ELSE false END AS format_ok,
+       raw_lines + documents AS raw_rows, bars,
+       coalesce(bars = 0 OR (make_timestamp(first_ms * 1000) >= listed_at
+                             AND (delisted_at IS NULL OR make_timestamp(last_ms * 1000) <= delisted_at)),
+                false) AS in_listing
+FROM named"""
+)
+
+DELIVERY_REPORT_SQL = _with(
+    """, docs AS (
+        SELECT d.doc_id, d.feed_id, d.path, d.body, d.received_at,
+               starts_with(d.body, chr(65279)) AS with_bom,
+               coalesce(json_array_length(json_extract(regexp_replace(d.body, '^' || chr(65279), ''),
+                                                       '$.results')), 0) AS k,
+               (SELECT max(e.time_ms) FROM elements e WHERE e.doc_id = d.doc_id) AS last_ms
+        FROM bar_docs d),
+    flagged AS (
+        SELECT d.*,
+               EXISTS (SELECT 1 FROM bar_docs e WHERE e.feed_id = d.feed_id AND e.path = d.path
+                       AND e.received_at < d.received_at AND e.body = d.body) AS repeated,
+               EXISTS (SELECT 1 FROM bar_docs e WHERE e.feed_id = d.feed_id AND e.path = d.path
+                       AND e.received_at < d.received_at AND e.body <> d.body) AS revised,
+               floor((epoch_us(d.received_at) - (floor(last_ms / 86400000) + 1) * 86400000000)
+                     / 3600000000) AS delay_h
+        FROM docs d)
+SELECT feed_id, count(*) AS documents, count(DISTINCT path) AS paths,
+       count(*) FILTER (WHERE repeated) AS repeated, count(*) FILTER (WHERE revised) AS revised,
+       count(*) FILTER (WHERE k = 0) AS empty, count(*) FILTER (WHERE with_bom) AS with_bom,
+       CAST(max(delay_h) FILTER (WHERE k > 0) AS BIGINT) AS max_delay_hours
+FROM flagged GROUP BY feed_id"""
+)

@@ -42,6 +42,10 @@ JOBS = [
     ("gap_report", reports.gap_report, set()),
     ("minute_coverage", reports.minute_coverage, set()),
     ("late_arrival_report", reports.late_arrival_report, set()),
+    ("pair_summary", reports.pair_summary, set()),
+    ("cross_venue_join", reports.cross_venue_join, set()),
+    ("feed_manifest_check", reports.feed_manifest_check, set()),
+    ("delivery_report", reports.delivery_report, set()),
 ]
 
 
