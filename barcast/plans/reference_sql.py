@@ -7,8 +7,9 @@ eye; the tests run them with DuckDB and compare with the Spark jobs.
 """
 
 # Shared steps: parsed CSV lines, flattened envelope elements, and the de-duplicated,
-# cleaned, labelled and split series.
-_STEPS = r"""
+# cleaned, labelled and split series.  ``{h}`` is the horizon; ``{drop}`` rows are cut
+# from the end of every cleaned series before labelling (a walk-forward fold).
+_STEPS_TEMPLATE = r"""
 lines AS (
     SELECT feed_id,
            regexp_replace(time,   '^\s+|\s+$', '', 'g') AS t_time,
@@ -101,20 +102,23 @@ clean AS (
     WHERE open IS NOT NULL AND close IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
       AND volume IS NOT NULL
 ),
+series AS (
+    SELECT feed_id, symbol, time_ms, pos, n - {drop} AS n, close FROM clean WHERE pos < n - {drop}
+),
 labelled AS (
     SELECT * FROM (
         SELECT feed_id, symbol, time_ms, pos, n, close,
-               lead(close, 30) OVER (PARTITION BY feed_id ORDER BY pos) AS future
-        FROM clean
-    ) WHERE pos <= n - 31
+               lead(close, {h}) OVER (PARTITION BY feed_id ORDER BY pos) AS future
+        FROM series
+    ) WHERE pos <= n - {h} - 1
 ),
 pool AS (
     SELECT *, md5('42:' || feed_id || ':' || time_ms) AS h
-    FROM labelled WHERE n >= 90 AND pos <= n - 61
+    FROM labelled WHERE n >= 3 * {h} AND pos <= n - 2 * {h} - 1
 ),
 split AS (
     SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY h, time_ms)
-              <= ceil(0.25 * (n - 60)) AS is_test
+              <= ceil(0.25 * (n - 2 * {h})) AS is_test
     FROM pool
 ),
 train AS (SELECT * FROM split WHERE NOT is_test),
@@ -131,8 +135,8 @@ leaf AS (
 ),
 evaluation AS (
     SELECT e.*, s.close AS lag_close
-    FROM labelled e JOIN labelled s ON s.feed_id = e.feed_id AND s.pos = e.pos - 30
-    WHERE e.n >= 90 AND e.pos BETWEEN e.n - 60 AND e.n - 31
+    FROM labelled e JOIN labelled s ON s.feed_id = e.feed_id AND s.pos = e.pos - {h}
+    WHERE e.n >= 3 * {h} AND e.pos BETWEEN e.n - 2 * {h} AND e.n - {h} - 1
 )
 """
 
@@ -161,8 +165,12 @@ FROM (SELECT e.*, {prediction} AS prediction FROM evaluation e {{join}}) q
 """
 
 
-def _with(body: str) -> str:
-    return "WITH " + _STEPS + body
+def _steps(h: int = 30, drop: int = 0) -> str:
+    return _STEPS_TEMPLATE.replace("{h}", str(h)).replace("{drop}", str(drop))
+
+
+def _with(body: str, h: int = 30, drop: int = 0) -> str:
+    return "WITH " + _steps(h, drop) + body
 
 
 CURATED_BARS_SQL = _with(
@@ -516,3 +524,24 @@ SELECT feed_id, count(*) AS documents, count(DISTINCT path) AS paths,
        CAST(max(delay_h) FILTER (WHERE k > 0) AS BIGINT) AS max_delay_hours
 FROM flagged GROUP BY feed_id"""
 )
+
+# Validations repeated over horizons and over walk-forward folds.
+
+
+def _both_validations(tag: str, value: int, h: int = 30, drop: int = 0) -> str:
+    linear = _with(_LINEAR_ROWS, h, drop)
+    tree = _with(_TREE_ROWS, h, drop)
+    columns = "feed_id, time, close, future, prediction, error_pct"
+    return (
+        f"SELECT CAST({value} AS INTEGER) AS {tag}, 'linear' AS model, {columns} FROM ({linear}) lv "
+        f"UNION ALL SELECT CAST({value} AS INTEGER), 'tree', {columns} FROM ({tree}) tv"
+    )
+
+
+HORIZON_SWEEP_SQL = "\nUNION ALL\n".join(
+    _both_validations("horizon", h, h=h) for h in (5, 15, 30, 60)
+)
+
+ROLLING_BACKTEST_SQL = "\nUNION ALL\n".join(
+    _both_validations("fold", k, drop=30 * k) for k in range(5)
+)

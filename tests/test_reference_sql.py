@@ -3,7 +3,7 @@ sets: the small one with dirty lines and the odd one with nulls and repeated key
 
 import pytest
 
-from barcast.plans import bars, reference_sql, reports, series_jobs
+from barcast.plans import analysis, bars, reference_sql, reports, series_jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -46,6 +46,8 @@ JOBS = [
     ("cross_venue_join", reports.cross_venue_join, set()),
     ("feed_manifest_check", reports.feed_manifest_check, set()),
     ("delivery_report", reports.delivery_report, set()),
+    ("horizon_sweep", analysis.horizon_sweep, FLOAT32),
+    ("rolling_backtest", analysis.rolling_backtest, FLOAT32),
 ]
 
 
