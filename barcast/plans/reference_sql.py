@@ -545,3 +545,28 @@ HORIZON_SWEEP_SQL = "\nUNION ALL\n".join(
 ROLLING_BACKTEST_SQL = "\nUNION ALL\n".join(
     _both_validations("fold", k, drop=30 * k) for k in range(5)
 )
+
+# Curated bars after dropping valid lines older than a one-day watermark: lines arrive in
+# groups of equal ingested_at, and the watermark before a group is the largest bar time
+# among valid lines of all earlier groups minus one day.
+LATE_BAR_DROP_SQL = _with(
+    """, valid_lines AS (SELECT * FROM parsed WHERE valid),
+    arrival_groups AS (
+        SELECT ingested_at, max(time_ms) AS group_max FROM valid_lines GROUP BY ingested_at),
+    watermarks AS (
+        SELECT ingested_at,
+               max(group_max) OVER (ORDER BY ingested_at
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 86400000
+                   AS watermark
+        FROM arrival_groups),
+    on_time AS (
+        SELECT v.* FROM valid_lines v JOIN watermarks w ON w.ingested_at = v.ingested_at
+        WHERE w.watermark IS NULL OR v.time_ms >= w.watermark),
+    kept_ranked AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY feed_id, time_ms
+            ORDER BY ingested_at DESC, open DESC NULLS LAST, close DESC NULLS LAST,
+                     high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) AS rk
+        FROM on_time)
+SELECT feed_id, time_ms, open, close, high, low, volume, ingested_at FROM kept_ranked WHERE rk = 1"""
+)
