@@ -8,7 +8,8 @@ eye; the tests run them with DuckDB and compare with the Spark jobs.
 
 # Shared steps: parsed CSV lines, flattened envelope elements, and the de-duplicated,
 # cleaned, labelled and split series.  ``{h}`` is the horizon; ``{drop}`` rows are cut
-# from the end of every cleaned series before labelling (a walk-forward fold).
+# from the end of every cleaned series before labelling (a walk-forward fold); ``{keep}``
+# is a condition on the de-duplicated bars (``r.time_ms``) applied before cleaning.
 _STEPS_TEMPLATE = r"""
 lines AS (
     SELECT feed_id,
@@ -81,7 +82,7 @@ unified AS (
     SELECT r.feed_id, s.symbol, s.format, r.time_ms, make_timestamp(r.time_ms * 1000) AS time,
            r.open, r.close, r.high, r.low, r.volume, r.arrival, r.src
     FROM ranked r LEFT JOIN symbols s USING (feed_id)
-    WHERE rk = 1
+    WHERE rk = 1 AND {keep}
 ),
 filled AS (
     SELECT feed_id, symbol, time_ms, time,
@@ -165,12 +166,12 @@ FROM (SELECT e.*, {prediction} AS prediction FROM evaluation e {{join}}) q
 """
 
 
-def _steps(h: int = 30, drop: int = 0) -> str:
-    return _STEPS_TEMPLATE.replace("{h}", str(h)).replace("{drop}", str(drop))
+def _steps(h: int = 30, drop: int = 0, keep: str = "TRUE") -> str:
+    return _STEPS_TEMPLATE.replace("{h}", str(h)).replace("{drop}", str(drop)).replace("{keep}", keep)
 
 
-def _with(body: str, h: int = 30, drop: int = 0) -> str:
-    return "WITH " + _steps(h, drop) + body
+def _with(body: str, h: int = 30, drop: int = 0, keep: str = "TRUE") -> str:
+    return "WITH " + _steps(h, drop, keep) + body
 
 
 CURATED_BARS_SQL = _with(
