@@ -64,3 +64,40 @@ def test_constant_feature_line(spark):
     line = models.fit_linear(df).collect()[0]
     assert line.slope == 0.0
     assert line.intercept == pytest.approx(3.0)
+
+
+def test_binned_tree_recovers_a_step_function(spark):
+    from barcast.operators.binned_tree import fit_binned_tree, predict_binned_tree
+
+    # Two series; every close value repeats, and the label is a function of the close,
+    # so a tree deep enough to isolate each value predicts it exactly.
+    rows = [(1, float(x), 10.0 * x) for x in range(1, 9) for _ in range(10)]
+    rows += [(2, float(x), 100.0 - x * x) for x in range(1, 5) for _ in range(5)]
+    train = spark.createDataFrame(rows, "feed_id long, close double, future double")
+    edges, tree = fit_binned_tree(train, ("feed_id",), max_depth=5, bins=32)
+    probe = spark.createDataFrame(
+        [(1, float(x)) for x in range(1, 9)] + [(2, float(x)) for x in range(1, 5)],
+        "feed_id long, close double",
+    )
+    got = {
+        (r.feed_id, r.close): r.prediction
+        for r in predict_binned_tree(probe, edges, tree, ("feed_id",)).collect()
+    }
+    expected = {(1, float(x)): 10.0 * x for x in range(1, 9)}
+    expected.update({(2, float(x)): 100.0 - x * x for x in range(1, 5)})
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-12), k
+
+
+def test_binned_tree_respects_the_depth_limit(spark):
+    from barcast.operators.binned_tree import fit_binned_tree, predict_binned_tree
+
+    rows = [(1, float(x), float(x)) for x in range(64)]
+    train = spark.createDataFrame(rows, "feed_id long, close double, future double")
+    edges, tree = fit_binned_tree(train, ("feed_id",), max_depth=2, bins=32)
+    probe = spark.createDataFrame([(1, float(x)) for x in range(64)], "feed_id long, close double")
+    predictions = {r.prediction for r in predict_binned_tree(probe, edges, tree, ("feed_id",), max_depth=2).collect()}
+    # Depth 2 gives at most four leaves, each the mean label of its rows.
+    assert 1 < len(predictions) <= 4
+    assert min(predictions) >= 0.0 and max(predictions) <= 63.0
