@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.runtime import join_small
+from barcast.runtime import cut_lineage, join_small, small_side
 
 KEY = ("feed_id",)
 
@@ -45,7 +45,7 @@ def fit_binned_tree(
     split_bin go left) or null for a leaf, and the node's mean label ``value``.
     Node ids are heap-ordered: children of node i are 2i and 2i+1, the root is 1."""
     key = list(key)
-    edges = _bin_edges(train, key, x, bins)
+    edges = cut_lineage(_bin_edges(train, key, x, bins))
     rows = join_small(train.select(*key, x, y), edges, key).select(
         *key, _bin_of(F.col(x), F.col("_edges")).alias("_bin"), F.col(y).alias("_y"),
         F.lit(1).cast("long").alias("_node"),
@@ -74,12 +74,15 @@ def fit_binned_tree(
         )
         can_split = (F.col("gain") > 1e-12) & F.lit(depth < max_depth)
         best = best.select(*key, "_node", F.when(can_split, F.col("split_bin")).alias("split_bin"), "value")
-        best = best.persist()
+        # Each level's rows are routed by the previous level's nodes, which were in turn
+        # aggregated from those rows; materialising the small per-node table keeps the
+        # plan of the next level linear in depth instead of doubling with every level.
+        best = cut_lineage(best)
         levels.append(best)
         if depth == max_depth:
             break
         splits = best.where(F.col("split_bin").isNotNull()).select(*key, "_node", "split_bin")
-        rows = rows.join(splits, [*key, "_node"]).select(
+        rows = join_small(rows, splits, [*key, "_node"]).select(
             *key, "_bin", "_y",
             (F.col("_node") * 2 + F.when(F.col("_bin") > F.col("split_bin"), 1).otherwise(0)).alias("_node"),
         )
@@ -97,7 +100,7 @@ def predict_binned_tree(
     key = list(key)
     scored = join_small(rows, edges, key).withColumn("_bin", _bin_of(F.col(x), F.col("_edges")))
     scored = scored.withColumn("_node", F.lit(1).cast("long")).withColumn("_done", F.lit(None).cast("double"))
-    nodes = tree.select(*key, F.col("node").alias("_node"), "split_bin", "value")
+    nodes = small_side(tree.select(*key, F.col("node").alias("_node"), "split_bin", "value"))
     for _ in range(max_depth + 1):
         scored = scored.join(nodes, [*key, "_node"], "left")
         leaf = F.col("split_bin").isNull()

@@ -45,7 +45,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
     all rows), so a shuffle join on the key is avoided whenever the small side is
     proven small; the count is taken on the small side only.
     """
+    return big.join(small_side(small), on, how)
+
+
+def small_side(small: DataFrame) -> DataFrame:
+    """``small`` persisted and marked for broadcast when its row count is at most
+    ``BROADCAST_ROW_LIMIT``; for a table joined several times, checked once."""
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= BROADCAST_ROW_LIMIT:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+        return F.broadcast(small)
+    return small
