@@ -571,3 +571,18 @@ LATE_BAR_DROP_SQL = _with(
         FROM on_time)
 SELECT feed_id, time_ms, open, close, high, low, volume, ingested_at FROM kept_ranked WHERE rk = 1"""
 )
+
+VENUE_PRICE_SPREAD_SQL = _with(
+    """, quoted AS (
+        SELECT f.pair_id, f.venue, u.time_ms, u.close
+        FROM unified u JOIN feeds f ON f.feed_id = u.feed_id
+        WHERE u.close IS NOT NULL AND NOT isnan(u.close)),
+    per_minute AS (
+        SELECT pair_id, time_ms, count(DISTINCT venue) AS venues, count(*) AS quotes,
+               min(close) AS min_close, max(close) AS max_close
+        FROM quoted GROUP BY pair_id, time_ms HAVING count(DISTINCT venue) >= 2)
+SELECT m.pair_id, p.symbol, m.time_ms, m.venues, m.quotes, m.min_close, m.max_close,
+       m.max_close - m.min_close AS spread,
+       (m.max_close - m.min_close) / nullif(m.max_close, 0) AS rel_spread
+FROM per_minute m LEFT JOIN pairs p ON p.pair_id = m.pair_id"""
+)

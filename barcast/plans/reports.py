@@ -136,7 +136,9 @@ def pair_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     per_pair = per_feed.groupBy("pair_id").agg(
         F.count(F.lit(1)).cast("long").alias("feeds"),
-        F.countDistinct("venue").cast("long").alias("venues"),
+        # The venue set of one pair is a handful of codes, so collecting it is bounded
+        # and keeps this to one shuffle (a distinct count would add a second).
+        F.size(F.collect_set("venue")).cast("long").alias("venues"),
         F.coalesce(F.sum("raw_lines"), F.lit(0)).cast("long").alias("raw_lines"),
         F.coalesce(F.sum("bars"), F.lit(0)).cast("long").alias("bars"),
         F.coalesce(F.sum("cleaned"), F.lit(0)).cast("long").alias("cleaned"),
@@ -173,3 +175,47 @@ def cross_venue_join(spark: SparkSession, root: str) -> DataFrame:
     )
     out = base_rows.join(other_rows, ["other_feed_id", "time_ms"], "left")
     return out.select("pair_symbol", "base_feed_id", "other_feed_id", "time_ms", "base_close", "other_close")
+
+
+def venue_price_spread_of(bars: DataFrame, feeds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per trading pair and minute quoted by two or more venues: how far apart their
+    closes are.
+
+    ``bars`` holds one row per feed and minute (feed_id, time_ms, close); ``feeds`` maps
+    feed_id to pair_id and venue; ``pairs`` gives the symbol.  A null or NaN close is no quote.
+    A venue with several feeds of the pair counts once in ``venues`` and each of its
+    quotes counts in ``quotes``.  ``rel_spread`` is (max - min) / max of the closes, so a
+    zero close next to a real one gives 1.0; it is null when every close is 0.
+
+    The grouping key is (pair, minute): even a pair holding a large share of all bars
+    spreads over every minute of the year, and the aggregate combines map-side.
+    """
+    quoted = join_small(
+        bars.where(F.col("close").isNotNull() & ~F.isnan("close")).select("feed_id", "time_ms", "close"),
+        feeds.select("feed_id", "pair_id", "venue"),
+        "feed_id",
+    )
+    per_minute = quoted.groupBy("pair_id", "time_ms").agg(
+        # The venue set of one pair is a handful of codes, so collecting it is bounded
+        # and keeps this to one shuffle (a distinct count would add a second).
+        F.size(F.collect_set("venue")).cast("long").alias("venues"),
+        F.count(F.lit(1)).cast("long").alias("quotes"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+    ).where(F.col("venues") >= 2)
+    out = join_small(per_minute, pairs.select("pair_id", "symbol"), "pair_id", "left")
+    spread = F.col("max_close") - F.col("min_close")
+    return out.select(
+        "pair_id", "symbol", "time_ms", "venues", "quotes", "min_close", "max_close",
+        spread.alias("spread"),
+        F.try_divide(spread, F.when(F.col("max_close") != 0, F.col("max_close"))).alias("rel_spread"),
+    )
+
+
+def venue_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of closes across venues per pair and minute, over the de-duplicated bars of
+    both formats, to flag a venue quoting off-market prices before it reaches the
+    models."""
+    return venue_price_spread_of(
+        bar_tables.unified_bars_df(spark, root), tables.feeds(spark, root), tables.pairs(spark, root)
+    )

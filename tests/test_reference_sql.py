@@ -44,6 +44,7 @@ JOBS = [
     ("late_arrival_report", reports.late_arrival_report, set()),
     ("pair_summary", reports.pair_summary, set()),
     ("cross_venue_join", reports.cross_venue_join, set()),
+    ("venue_price_spread", reports.venue_price_spread, set()),
     ("feed_manifest_check", reports.feed_manifest_check, set()),
     ("delivery_report", reports.delivery_report, set()),
     ("horizon_sweep", analysis.horizon_sweep, FLOAT32),
