@@ -6,9 +6,11 @@ a sequence, and a subset-sum dynamic programme over the counts of all remaining
 picks those that fill it closest to capacity.  The sums that can be reached are the bits
 of one integer, and the picked counts are read back from the integers of each step.
 
+A remainder is cut only where no choice fills a sequence.
+
 Sequences are packed within a partition of the documents, so no token moves between
 tasks, memory is bounded by the remainders held at once, and a lost task is redone alone.
-Each partition leaves a few sequences at most that are not full.
+Each time a partition packs its remainders, one sequence at most is not full.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Remainders that a task holds before it packs them.
-REMAINDERS_AT_ONCE = 16_384
+REMAINDERS_AT_ONCE = 8192
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -76,16 +78,26 @@ def fill_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
     return taken
 
 
-def pack(counts: dict[int, int], capacity: int) -> Iterator[dict[int, int]]:
-    """Windows that use up all of ``counts``, each as the number of pieces by length."""
+def pack(counts: dict[int, int], capacity: int) -> Iterator[tuple[dict[int, int], tuple[int, int] | None]]:
+    """Windows that use up all of ``counts``, each as the number of pieces by length.
+
+    Where no choice fills a window, it comes with a cut: the length of one more piece and
+    how much of it goes into the window; the rest of that piece is packed later.  So only
+    the last window can have room left.
+    """
     counts = {n: c for n, c in counts.items() if c}
     while counts:
         window = fill_window(counts, capacity)
-        # The same choice is made again as long as its lengths last.
-        for _ in range(min(counts[n] // c for n, c in window.items())):
-            yield window
+        slack = capacity - sum(n * c for n, c in window.items())
+        # A choice that fills the window is made again as long as its lengths last.
+        for _ in range(1 if slack else min(counts[n] // c for n, c in window.items())):
             for n, c in window.items():
                 counts[n] -= c
+            longest = max((n for n, c in counts.items() if c), default=0) if slack else 0
+            if longest:  # longer than the room, or it would have been picked
+                counts[longest] -= 1
+                counts[longest - slack] = counts.get(longest - slack, 0) + 1
+            yield window, (longest, slack) if longest else None
         counts = {n: c for n, c in counts.items() if c}
 
 
@@ -116,15 +128,24 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int
         remainders: dict[int, list[tuple]] = defaultdict(list)
         held = 0
 
+        def placed(piece: tuple, offset: int) -> tuple:
+            doc_id, start, ids, doc_tokens = piece
+            return doc_id, start, len(ids), zlib.crc32(ids), doc_tokens, sequence, offset
+
         def packed() -> list[tuple]:
             nonlocal sequence
             rows = []
-            for window in pack({n: len(p) for n, p in remainders.items()}, capacity):
+            for window, cut in pack({n: len(p) for n, p in remainders.items()}, capacity):
                 offset = 0
                 for length, count in window.items():
                     for _ in range(count):
-                        rows.append((*remainders[length].pop(), sequence, offset))
+                        rows.append(placed(remainders[length].pop(), offset))
                         offset += length
+                if cut:
+                    length, taken = cut
+                    doc_id, start, ids, doc_tokens = remainders[length].pop()
+                    rows.append(placed((doc_id, start, ids[:taken], doc_tokens), offset))
+                    remainders[length - taken].append((doc_id, start + taken, ids[taken:], doc_tokens))
                 sequence += 1
             remainders.clear()
             return rows
@@ -140,13 +161,12 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), capacity):
-                    piece = ids[start : start + capacity]
-                    row = (doc_id, start, len(piece), zlib.crc32(piece), len(ids))
-                    if len(piece) == capacity:
-                        rows.append((*row, sequence, 0))
+                    piece = (doc_id, start, ids[start : start + capacity], len(ids))
+                    if len(piece[2]) == capacity:
+                        rows.append(placed(piece, 0))
                         sequence += 1
                     else:
-                        remainders[len(piece)].append(row)
+                        remainders[len(piece[2])].append(piece)
                         held += 1
             if held >= REMAINDERS_AT_ONCE:
                 rows += packed()
