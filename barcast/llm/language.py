@@ -91,9 +91,11 @@ class LanguageModel:
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The language of each word (row) that maximises the sum of scores less ``penalty``
     for each switch."""
-    best = int(scores.sum(axis=0).argmax())
-    lead = np.vstack([np.zeros(scores.shape[1]), (scores - scores[:, [best]]).cumsum(axis=0)])
-    if (lead - np.minimum.accumulate(lead, axis=0)).max() <= penalty / 2:
+    by_language = np.ascontiguousarray(scores.T)
+    best = int(by_language.sum(axis=1).argmax())
+    lead = np.zeros((len(by_language), len(scores) + 1))
+    np.cumsum(by_language - by_language[best], axis=1, out=lead[:, 1:])
+    if (lead - np.minimum.accumulate(lead, axis=1)).max() <= penalty / 2:
         return np.full(len(scores), best)  # no run of words gains enough to pay for a switch
     came = np.empty(scores.shape, np.int64)
     stay, total = np.arange(scores.shape[1]), np.zeros(scores.shape[1])

@@ -32,7 +32,7 @@ WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 class PairMergeEncoder:
     """Encodes texts with the pieces and scores of a serialised SentencePiece model."""
 
-    WORDS_HELD = 400_000
+    WORDS_HELD = 1_000_000
     SHORT_WORD = 64
 
     def __init__(self, model: bytes):
