@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -46,20 +47,38 @@ class PairMergeEncoder:
         self.ids = {pieces[i]: i for i in plain}
         self.costs = {pieces[i]: -self.library.get_score(i) for i in plain}
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Ids of known words, packed: millions of small tuples would keep the garbage
+        # collector busy.  A lone blank is known from the start, as the library has no
+        # text for it.
+        self.lone_blank = {BLANK: array("i", [self.ids[BLANK]]).tobytes()}
+        self.words: dict[str, bytes] = dict(self.lone_blank)
         if any(BLANK in p.lstrip(BLANK) for p in self.ids):
             raise ValueError("the model has pieces that go on past the start of a word")
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of one word, which starts with a blank."""
-        merge = self._merge if len(word) <= self.SHORT_WORD else self._merge_long
-        ids: list[int] = []
-        for symbol in merge(list(word)):
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids.extend(self.byte_ids[b] for b in symbol.encode())
-        return tuple(ids)
+        # Where no piece can reach across: between a letter and a mark that follows no
+        # letter in any piece, and after a line feed, if no piece has one inside.
+        marks = "".join(c for c in "\n,.;:!?|#$%&*" if not any(re.search(rf"[^\W\d_]{re.escape(c)}", p) for p in self.ids))
+        joints = [rf"(?<=[^\W\d_])(?=[{re.escape(marks)}])"] if marks else []
+        joints += [] if any("\n" in p[:-1] for p in self.ids) else [r"(?<=\n)"]
+        self.joint = re.compile("|".join(joints) or r"(?!)")
+
+    def encode_word(self, word: str) -> bytes:
+        """Packed ids of one word, whose parts are remembered as well."""
+        parts = self.joint.split(word)
+        if len(parts) == 1:
+            return array("i", self.encode_part(word)).tobytes()
+        for part in parts:
+            if part not in self.words:
+                self.words[part] = array("i", self.encode_part(part)).tobytes()
+        return b"".join(map(self.words.__getitem__, parts))
+
+    def encode_part(self, word: str) -> list[int]:
+        """Ids of text that no piece reaches into or out of."""
+        symbols = (self._merge if len(word) <= self.SHORT_WORD else self._merge_long)(list(word))
+        try:
+            return [self.ids[symbol] for symbol in symbols]
+        except KeyError:  # a character that is no piece is written as its bytes
+            spelled = ([self.ids[s]] if s in self.ids else [self.byte_ids[b] for b in s.encode()] for s in symbols)
+            return list(chain.from_iterable(spelled))
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Symbols after all merges.  The agenda is the list of the pairs' costs, of which
@@ -68,12 +87,12 @@ class PairMergeEncoder:
         agenda = [cost(pair, inf) for pair in map(str.__add__, symbols, symbols[1:])]
         while agenda and (best := min(agenda)) < inf:
             i = agenda.index(best)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
             del agenda[i]
+            piece = symbols[i] = symbols[i] + symbols.pop(i + 1)
             if i:
-                agenda[i - 1] = cost(symbols[i - 1] + symbols[i], inf)
+                agenda[i - 1] = cost(symbols[i - 1] + piece, inf)
             if i < len(agenda):
-                agenda[i] = cost(symbols[i] + symbols[i + 1], inf)
+                agenda[i] = cost(piece + symbols[i + 1], inf)
         return symbols
 
     def _merge_long(self, symbols: list[str]) -> list[str]:
@@ -102,17 +121,16 @@ class PairMergeEncoder:
         """Ids of each whole text, without begin or end ids; none for an empty text."""
         split = [WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         if len(self.words) > self.WORDS_HELD:
-            self.words.clear()
+            self.words = dict(self.lone_blank)
         new = list(set(chain.from_iterable(split)).difference(self.words))
         found = list(map(self.encode_word, new))
         # The library writes a blank before each text, so a word is given without its own.
         expected = self.library.encode([w[1:] for w in new], num_threads=1)
-        for word, ids, check in zip(new, found, expected):
-            if word != BLANK and list(ids) != check:
-                raise ValueError(f"the library encodes {word!r} as {check}, not as {list(ids)}")
+        if b"".join(found) != array("i", chain.from_iterable(expected)).tobytes():
+            raise ValueError("the sentencepiece library encodes these words otherwise")
         self.words.update(zip(new, found))
         get = self.words.__getitem__
-        return (list(chain.from_iterable(map(get, words))) for words in split)
+        return (array("i", b"".join(map(get, words))).tolist() for words in split)
 
 
 @lru_cache(maxsize=1)
