@@ -3,20 +3,12 @@
 from barcast.functions.numeric import epoch_ms_to_timestamp, percent_error, to_float32
 from barcast.functions.text import (
     field_status,
-    is_decimal_text,
-    is_nan_text,
-    parse_measure,
-    parse_time_ms,
     strip_blanks,
 )
 
 __all__ = [
     "epoch_ms_to_timestamp",
     "field_status",
-    "is_decimal_text",
-    "is_nan_text",
-    "parse_measure",
-    "parse_time_ms",
     "percent_error",
     "strip_blanks",
     "to_float32",

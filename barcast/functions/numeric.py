@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.schemas import DAY_MS
+
+# The last second of the year 9999.
+MAX_EPOCH_MS = 253_402_300_799_000
+
 
 def to_float32(c: Column) -> Column:
     """Round a double to the nearest 32-bit float and widen it back to double.
@@ -22,5 +27,12 @@ def percent_error(actual: Column, predicted: Column) -> Column:
 
 
 def epoch_ms_to_timestamp(c: Column) -> Column:
-    """Epoch milliseconds to a timestamp (a plain cast would read seconds)."""
-    return F.timestamp_millis(c)
+    """Epoch milliseconds to a timestamp (a plain cast would read seconds); null for a
+    time beyond the range of timestamps, such as one given in nanoseconds."""
+    return F.when(F.abs(c) <= MAX_EPOCH_MS, F.timestamp_millis(c))
+
+
+def utc_day(epoch_ms: Column) -> Column:
+    """The UTC date of epoch milliseconds, whatever the session's time zone."""
+    days = F.when(F.abs(epoch_ms) <= MAX_EPOCH_MS, F.floor(epoch_ms / DAY_MS))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))

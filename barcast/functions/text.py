@@ -33,16 +33,6 @@ def strip_blanks(c: Column) -> Column:
     return F.btrim(c, F.lit(BLANKS))
 
 
-def is_nan_text(c: Column) -> Column:
-    """True when the trimmed text is NaN in any letter case (false for null)."""
-    return F.coalesce(F.lower(strip_blanks(c)) == F.lit("nan"), F.lit(False))
-
-
-def is_decimal_text(c: Column) -> Column:
-    """True when the trimmed text is a decimal number (false for null)."""
-    return F.coalesce(strip_blanks(c).rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 def field_status(c: Column) -> Column:
     """Classify a raw measure field as 'null', 'nan', 'num' or 'bad'."""
     t = strip_blanks(c)
@@ -63,15 +53,3 @@ def time_status(c: Column) -> Column:
         .when(t.rlike(DIGITS_PATTERN) & t.try_cast("bigint").isNotNull(), F.lit("num"))
         .otherwise(F.lit("bad"))
     )
-
-
-def parse_measure(c: Column) -> Column:
-    """The field as a double; null for null, empty, NaN and unparseable text."""
-    t = strip_blanks(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-
-
-def parse_time_ms(c: Column) -> Column:
-    """The trimmed digits as epoch milliseconds; null when the text is not digits only."""
-    t = strip_blanks(c)
-    return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))

@@ -71,8 +71,13 @@ def fit_binned_tree(
             F.max_by("_bin", F.struct(F.col("gain"), -F.col("_bin"))).alias("split_bin"),
             F.max("gain").alias("gain"),
             (F.first("ts") / F.first("tc")).alias("value"),
+            F.first("tq").alias("tq"),
+            (F.first("tq") - F.first("ts") * F.first("ts") / F.first("tc")).alias("error"),
         )
-        can_split = (F.col("gain") > 1e-12) & F.lit(depth < max_depth)
+        # Relative to the node's own error and to the rounding of its sum of squares, so
+        # that the unit of the prices makes no difference.
+        useful = F.col("gain") > F.greatest(F.col("error") * 1e-9, F.col("tq") * 1e-13)
+        can_split = useful & F.lit(depth < max_depth)
         best = best.select(*key, "_node", F.when(can_split, F.col("split_bin")).alias("split_bin"), "value")
         # Each level's rows are routed by the previous level's nodes, which were in turn
         # aggregated from those rows; materialising the small per-node table keeps the

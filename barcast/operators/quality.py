@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.numeric import utc_day
 from barcast.functions.text import field_status, time_status
 from barcast.operators import series
 from barcast.schemas import BAR_FIELDS, DAY_MS, MEASURES, MINUTE_MS
@@ -113,9 +114,13 @@ def deliveries(docs: DataFrame) -> DataFrame:
         .orderBy(F.unix_micros("received_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    rows = rows.withColumn("_before", F.collect_set("h").over(earlier))
-    repeated = F.array_contains("_before", F.col("h"))
-    revised = F.exists("_before", lambda x: x != F.col("h"))
+    same = Window.partitionBy("feed_id", "path", "h")
+    rows = rows.select(
+        "*", F.min("h").over(earlier).alias("_least"), F.max("h").over(earlier).alias("_most"),
+        F.min(F.unix_micros("received_at")).over(same).alias("_first"),
+    )
+    repeated = F.unix_micros("received_at") > F.col("_first")
+    revised = F.coalesce((F.col("_least") != F.col("h")) | (F.col("_most") != F.col("h")), F.lit(False))
     day_end_ms = (F.floor(F.col("last_ms") / DAY_MS) + 1) * DAY_MS
     delay_h = F.floor((F.unix_micros("received_at") - day_end_ms * 1000) / F.lit(3_600_000_000))
     return rows.groupBy("feed_id").agg(
@@ -155,7 +160,7 @@ def lateness(parsed_valid: DataFrame) -> DataFrame:
     late_us = F.unix_micros("ingested_at") - (F.col("time_ms") + MINUTE_MS) * 1000
     rows = parsed_valid.select(
         "feed_id",
-        F.to_date(F.timestamp_millis("time_ms")).alias("day"),
+        utc_day(F.col("time_ms")).alias("day"),
         late_us.alias("late_us"),
     )
     return rows.groupBy("feed_id", "day").agg(

@@ -196,14 +196,6 @@ def head_rows(clean: DataFrame, k: int = 5) -> DataFrame:
     return clean.where(F.col("pos") < k)
 
 
-def truncate(clean: DataFrame, rows_dropped) -> DataFrame:
-    """Cut each series to its first ``n - rows_dropped`` rows (``rows_dropped`` may be a
-    column), resetting ``n``; positions are unchanged."""
-    drop = rows_dropped if not isinstance(rows_dropped, int) else F.lit(rows_dropped)
-    n = F.col("n") - drop
-    return clean.withColumn("n", n).where(F.col("pos") < F.col("n"))
-
-
 def previous_in_series(
     bars: DataFrame, value: str = "time_ms", out: str = "prev", key: Sequence[str] = KEY
 ) -> DataFrame:

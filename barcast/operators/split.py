@@ -13,7 +13,6 @@ row when its (hash, time) is at most the threshold.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -80,8 +79,3 @@ def assign_test(
         F.lit(False),
     )
     return out.withColumn("is_test", is_test).drop("_h", "_prefix", "_th", "_tt")
-
-
-def test_count(m: int, fraction: float = DEFAULT_TEST_FRACTION) -> int:
-    """Number of test rows for a pool of ``m`` rows."""
-    return math.ceil(fraction * m)

@@ -10,10 +10,13 @@ never split.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.curation import latest_per_key
 from barcast.schemas import ENVELOPE, MEASURES
 
 BOM = "﻿"
@@ -50,80 +53,66 @@ def flatten(docs: DataFrame) -> DataFrame:
     )
 
 
-def latest_bars(elements: DataFrame) -> DataFrame:
-    """One bar per feed and minute from flattened elements: the latest delivery wins.
+def with_fault(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``reason``: why a document cannot be read whole, or null if it can.
 
-    Elements without a time are dropped.  Ties on ``received_at`` go to the larger
-    doc_id, then the later position.  Columns: feed_id, time_ms, day, measures,
-    received_at.
+    ``not_json``: the body is not exactly one complete JSON object, apart from a
+    byte-order mark and white space around it.  ``no_results``: it has no array
+    ``results``.
     """
-    rows = elements.where(F.col("time_ms").isNotNull())
-    return latest_per_key(rows, "received_at", tiebreak=("doc_id", "pos")).select(
-        "feed_id", "time_ms", "day", *MEASURES, "received_at"
+    body = without_bom(F.col("body"))
+    # Within an array and within an object, so that text after the document shows.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    whole = (F.size(listed) == 1) & named.isNotNull()
+    kind = F.schema_of_variant(F.try_variant_get(named, "$.d", "variant"))
+    results = F.schema_of_variant(F.try_variant_get(named, "$.d.results", "variant"))
+    reason = F.when(~F.coalesce(whole & kind.startswith("OBJECT"), F.lit(False)), "not_json").when(
+        ~F.coalesce(results.startswith("ARRAY"), F.lit(False)), "no_results"
     )
-
-
-# Spark type names of variant scalars, grouped the way JSON schema inference merges them.
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
-def _value_kind(kind: Column) -> Column:
-    """Map a variant scalar type to the inferred column type it implies."""
-    return (
-        F.when(kind.isin(*_INTEGER_TYPES), F.lit("bigint"))
-        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("bigint"))
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("double"))
-        .when(kind == F.lit("BOOLEAN"), F.lit("boolean"))
-        .when(kind == F.lit("VOID"), F.lit(None).cast("string"))
-        .otherwise(F.lit("string"))
-    )
-
-
-def leaf_values(docs: DataFrame, max_depth: int = 4) -> DataFrame:
-    """Every leaf value of every document: doc_id, path, kind (null for a JSON null).
-
-    Paths are written with dots between object keys and ``[]`` for array elements, such
-    as ``results[].close``.  The walk expands objects and arrays level by level with
-    ``explode`` over variant maps and arrays, so it runs as ordinary distributed
-    generators; ``max_depth`` bounds the nesting that is followed.
-    """
-    frontier = docs.select(
-        "doc_id",
-        F.lit("").alias("path"),
-        F.parse_json(without_bom(F.col("body"))).alias("v"),
-    )
-    leaves = None
-    for _ in range(max_depth):
-        kind = F.schema_of_variant(F.col("v"))
-        tagged = frontier.withColumn("_kind", kind)
-        is_obj = F.col("_kind").startswith("OBJECT")
-        is_arr = F.col("_kind").startswith("ARRAY")
-        scalar = tagged.where(~is_obj & ~is_arr).select(
-            "doc_id", "path", _value_kind(F.col("_kind")).alias("kind")
-        )
-        leaves = scalar if leaves is None else leaves.unionByName(scalar)
-        objects = tagged.where(is_obj).select(
-            "doc_id",
-            "path",
-            F.explode(F.variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "child"),
-        )
-        arrays = tagged.where(is_arr).select(
-            "doc_id",
-            "path",
-            F.explode(F.variant_get(F.col("v"), "$", "array<variant>")).alias("child"),
-        )
-        frontier = objects.select(
-            "doc_id",
-            F.when(F.col("path") == "", F.col("k"))
-            .otherwise(F.concat(F.col("path"), F.lit("."), F.col("k")))
-            .alias("path"),
-            F.col("child").alias("v"),
-        ).unionByName(
-            arrays.select(
-                "doc_id", F.concat(F.col("path"), F.lit("[]")).alias("path"), F.col("child").alias("v")
-            )
-        )
-    return leaves
+    return docs.withColumn("reason", reason)
+
+
+def _leaf_kinds(body: str) -> dict[str, set[str]]:
+    """The kinds of value at each leaf path of a document, at any depth; a null has none.
+    A document that is not JSON has no paths."""
+    try:
+        unread = [("", json.loads(body.removeprefix(BOM)))]
+    except ValueError:
+        return {}
+    kinds: dict[str, set[str]] = {}
+    while unread:
+        path, value = unread.pop()
+        if isinstance(value, dict):
+            unread += [(f"{path}.{k}" if path else k, child) for k, child in value.items()]
+        elif isinstance(value, list):
+            unread += [(f"{path}[]", child) for child in value]
+        else:
+            found = kinds.setdefault(path, set())
+            if value is not None:
+                found.add(_KINDS.get(type(value), "string"))
+    return kinds
+
+
+_KINDS = {bool: "boolean", int: "bigint", float: "double"}
+
+
+def leaf_kinds(docs: DataFrame) -> DataFrame:
+    """One row per document and leaf path: path, whether it holds text (``s``), truth
+    values (``b``), fractions (``d``) or integers (``i``), and ``present``, whether any
+    value there is not null.  Each document is read once."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows = [
+                (path, *(k in kinds for k in ("string", "boolean", "double", "bigint")), bool(kinds))
+                for body in part["body"] for path, kinds in _leaf_kinds(body.as_py() or "").items()
+            ]
+            columns = list(zip(*rows)) or [[]] * 6
+            arrays = [pa.array(columns[0], pa.string()), *(pa.array(c, pa.bool_()) for c in columns[1:])]
+            yield pa.record_batch(arrays, ["path", "s", "b", "d", "i", "present"])
+
+    return docs.select("body").mapInArrow(batches, "path string, s boolean, b boolean, d boolean, i boolean, present boolean")
 
 
 def infer_schema(docs: DataFrame) -> DataFrame:
@@ -132,32 +121,17 @@ def infer_schema(docs: DataFrame) -> DataFrame:
     Columns: path, spark_type, documents.  Integers only give ``bigint``, any fraction
     ``double``, text (or numbers mixed with text) ``string``; a path seen only with
     nulls is ``string``, as JSON schema inference reports it.  ``documents`` counts the
-    documents holding the path with a non-null value at least once.
+    documents holding the path with a non-null value at least once.  Documents that are
+    not JSON count for no path.
     """
-    leaves = leaf_values(docs)
-    # Per document and path first, so a document's many array elements shrink to one row
-    # before the shuffle by path.
-    per_doc = leaves.groupBy("path", "doc_id").agg(
-        F.max((F.col("kind") == "string").cast("int")).alias("s"),
-        F.max((F.col("kind") == "boolean").cast("int")).alias("b"),
-        F.max((F.col("kind") == "double").cast("int")).alias("d"),
-        F.max((F.col("kind") == "bigint").cast("int")).alias("i"),
-        F.max(F.col("kind").isNotNull().cast("int")).alias("present"),
-    )
-    agg = per_doc.groupBy("path").agg(
-        F.max("s").alias("s"),
-        F.max("b").alias("b"),
-        F.max("d").alias("d"),
-        F.max("i").alias("i"),
-        F.sum("present").alias("documents"),
+    agg = leaf_kinds(docs).groupBy("path").agg(
+        *[F.bool_or(c).alias(c) for c in ("s", "b", "d", "i")], F.count_if("present").alias("documents")
     )
-    numeric = (F.col("d") + F.col("i")) > 0
     spark_type = (
-        F.when(F.col("s") == 1, F.lit("string"))
-        .when((F.col("b") == 1) & numeric, F.lit("string"))
-        .when(F.col("b") == 1, F.lit("boolean"))
-        .when(F.col("d") == 1, F.lit("double"))
-        .when(F.col("i") == 1, F.lit("bigint"))
-        .otherwise(F.lit("string"))
+        F.when(F.col("s") | (F.col("b") & (F.col("d") | F.col("i"))), "string")
+        .when(F.col("b"), "boolean")
+        .when(F.col("d"), "double")
+        .when(F.col("i"), "bigint")
+        .otherwise("string")
     )
     return agg.select("path", spark_type.alias("spark_type"), F.col("documents").cast("long"))
