@@ -8,7 +8,7 @@ reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import epoch_ms_to_timestamp
@@ -53,6 +53,11 @@ def _json_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+def bar_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid CSV line and every envelope element with a time, as they arrived."""
+    return _csv_candidates(tables.bar_rows(spark, root)).unionByName(_json_candidates(tables.bar_docs(spark, root)))
+
+
 def _finish(spark: SparkSession, root: str, kept: DataFrame) -> DataFrame:
     symbols = tables.feed_symbols(spark, root).select("feed_id", "symbol", "format")
     out = join_small(kept, symbols, "feed_id", "left")
@@ -76,10 +81,7 @@ def unified_bars_df(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: feed_id, day, time_ms, time, symbol, format, measures, arrival.
     """
-    candidates = _csv_candidates(tables.bar_rows(spark, root)).unionByName(
-        _json_candidates(tables.bar_docs(spark, root))
-    )
-    return _finish(spark, root, latest_per_key(candidates, "arrival", TIEBREAK))
+    return _finish(spark, root, latest_per_key(bar_arrivals(spark, root), "arrival", TIEBREAK))
 
 
 def curated_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +124,34 @@ def unified_bars(spark: SparkSession, root: str) -> DataFrame:
 def envelope_schema_inference(spark: SparkSession, root: str) -> DataFrame:
     """The merged schema JSON envelope documents infer to, one row per leaf path."""
     return envelopes.infer_schema(tables.bar_docs(spark, root))
+
+
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every bar with the time it was valid, so that a past forecast can
+    be repeated on what was known then.
+
+    An arrival starts a version when it changes a measure.  Of different values that
+    arrive at the same instant, the one that de-duplication keeps counts.
+    """
+    values = F.struct(*MEASURES)
+    bar = Window.partitionBy("feed_id", "time_ms")
+    at_once = Window.partitionBy("feed_id", "time_ms", "arrival").orderBy(*[F.col(c).desc_nulls_last() for c in TIEBREAK])
+    in_order = bar.orderBy("arrival")
+    rows = bar_arrivals(spark, root).withColumn("_place", F.row_number().over(at_once)).where("_place = 1")
+    rows = rows.select("feed_id", "time_ms", *MEASURES, "arrival", F.lag(values).over(in_order).alias("_before"))
+    # A struct of nulls equals another one, but not the missing row before the first.
+    starts = rows.where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    return starts.select(
+        "feed_id", "time_ms", F.row_number().over(in_order).alias("version"), *MEASURES,
+        F.col("arrival").alias("known_from"), F.lead("arrival").over(in_order).alias("known_to"),
+    )
+
+
+def load_documents(spark: SparkSession, docs: DataFrame, out: str) -> DataFrame:
+    """Load the bars of all whole documents to ``<out>/bars`` and set every other
+    document aside, untouched and with the reason, in ``<out>/quarantine``, which is
+    returned.  Nothing is taken from a document that is broken, and none stops the job."""
+    judged = envelopes.with_fault(docs)
+    judged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    envelopes.flatten(judged.where(F.col("reason").isNull())).write.parquet(f"{out}/bars")
+    return spark.read.parquet(f"{out}/quarantine")

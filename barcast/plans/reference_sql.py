@@ -586,3 +586,28 @@ SELECT m.pair_id, p.symbol, m.time_ms, m.venues, m.quotes, m.min_close, m.max_cl
        (m.max_close - m.min_close) / nullif(m.max_close, 0) AS rel_spread
 FROM per_minute m LEFT JOIN pairs p ON p.pair_id = m.pair_id"""
 )
+
+DAILY_CANDLES_SQL = f"""
+WITH b AS ({UNIFIED_BARS_SQL})
+SELECT feed_id, symbol, CAST(make_timestamp(time_ms * 1000) AS DATE) AS day,
+       arg_min(open, time_ms) FILTER (open IS NOT NULL) AS open,
+       arg_max(close, time_ms) FILTER (close IS NOT NULL) AS close,
+       max(high) AS high, min(low) AS low, sum(volume) AS volume, count(*) AS bars
+FROM b GROUP BY ALL
+"""
+
+FEED_FRESHNESS_SQL = f"""
+WITH b AS (SELECT feed_id, max(arrival) AS last_arrival FROM ({UNIFIED_BARS_SQL}) GROUP BY feed_id),
+n AS (SELECT greatest((SELECT max(ingested_at) FROM bar_rows), (SELECT max(received_at) FROM bar_docs)) AS now),
+f AS (
+  SELECT feed_id, symbol, last_arrival, now, listed_at,
+         CASE WHEN delisted_at <= now OR status = 'delisted' THEN 'delisted'
+              WHEN f.listed_at > now THEN 'upcoming' ELSE 'listed' END AS listing
+  FROM (SELECT feed_id, pair_id, listed_at, delisted_at FROM feeds) f
+  JOIN (SELECT pair_id, symbol, status FROM pairs) USING (pair_id) LEFT JOIN b USING (feed_id), n
+)
+SELECT feed_id, symbol, listing, last_arrival,
+       CAST(floor((epoch_us(now) - epoch_us(last_arrival)) / 3.6e9) AS BIGINT) AS silent_hours,
+       listing = 'listed' AND epoch_us(now) - epoch_us(coalesce(last_arrival, listed_at)) > 48 * 3.6e9 AS alert
+FROM f
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.numeric import utc_day
 from barcast.operators import quality
 from barcast.operators.curation import parse_lines
 from barcast.plans import bars as bar_tables
@@ -219,3 +220,44 @@ def venue_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return venue_price_spread_of(
         bar_tables.unified_bars_df(spark, root), tables.feeds(spark, root), tables.pairs(spark, root)
     )
+
+
+def daily_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars rolled up into one bar per feed and UTC day: first open, last close,
+    highest high, lowest low, summed volume and the number of bars.  Nulls are skipped
+    and values are taken as they are."""
+    bars = bar_tables.unified_bars_df(spark, root)
+    having = lambda c: F.when(F.col(c).isNotNull(), F.col("time_ms"))
+    return bars.groupBy("feed_id", "symbol", utc_day(F.col("time_ms")).alias("day")).agg(
+        F.min_by("open", having("open")).alias("open"), F.max_by("close", having("close")).alias("close"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+
+
+def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None, max_silence_hours: int = 48) -> DataFrame:
+    """Per feed of the manifest how long ago its last bar arrived, with an alert for a
+    listed feed that has been silent for more than ``max_silence_hours``.
+
+    ``as_of`` (UTC) defaults to the latest arrival of any line or document.  A feed that
+    never had a bar is silent since its listing.
+    """
+    if as_of is None:
+        latest = tables.bar_rows(spark, root).select(F.max("ingested_at").alias("t")).unionByName(
+            tables.bar_docs(spark, root).select(F.max("received_at").alias("t"))
+        )
+        now = F.lit(latest.select(F.unix_micros(F.max("t"))).first()[0]).cast("long")
+    else:
+        now = F.unix_micros(F.lit(f"{as_of}+00:00").cast("timestamp"))
+    arrivals = bar_tables.bar_arrivals(spark, root).where(F.unix_micros("arrival") <= now)
+    last = arrivals.groupBy("feed_id").agg(F.max("arrival").alias("last_arrival"))
+    feeds = join_small(tables.feeds(spark, root), tables.pairs(spark, root).select("pair_id", "symbol", "status"), "pair_id", "left")
+    hour = 3_600_000_000
+    gone = (F.unix_micros("delisted_at") <= now) | (F.col("status") == "delisted")
+    listing = F.when(F.coalesce(gone, F.lit(False)), "delisted").when(F.unix_micros("listed_at") > now, "upcoming").otherwise("listed")
+    silence = now - F.unix_micros(F.coalesce("last_arrival", "listed_at"))
+    return feeds.join(last, "feed_id", "left").select(
+        "feed_id", "symbol", listing.alias("listing"), "last_arrival",
+        F.floor((now - F.unix_micros("last_arrival")) / hour).cast("long").alias("silent_hours"),
+        F.coalesce((listing == "listed") & (silence > max_silence_hours * hour), F.lit(False)).alias("alert"),
+    )
