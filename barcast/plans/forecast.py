@@ -6,7 +6,7 @@ For a series with cleaned closes c[0..n-1] and horizon H:
 - labelled rows are positions 0..n-H-1, with future = c[i+H];
 - the training pool is positions 0..n-2H-1, split 75/25 into train and test;
 - the scoring window is positions n-3H..n-2H-1 and the evaluation window n-2H..n-H-1;
-- with the reference's *lagged* alignment, evaluation row i is scored on c[i-H] (the
+- with the *lagged* alignment, evaluation row i is scored on c[i-H] (the
   matching scoring-window close) and judged against c[i+H]; the *aligned* form scores
   c[i] itself.
 

@@ -11,10 +11,11 @@ never split.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.schemas import ENVELOPE, MEASURES
@@ -27,32 +28,52 @@ def without_bom(body: Column) -> Column:
     return F.regexp_replace(body, "^" + BOM, "")
 
 
+def elements(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per element of every document's ``results`` array: the columns ``keep`` of
+    the document, pos (0-based position in ``results``), time_ms and the measures."""
+    parsed = docs.select(*keep, F.from_json(without_bom(F.col("body")), ENVELOPE).alias("doc"))
+    exploded = parsed.select(*keep, F.posexplode("doc.results").alias("pos", "bar"))
+    return exploded.select(
+        *keep, F.col("pos").cast("int").alias("pos"), F.col("bar.time").alias("time_ms"),
+        *[F.col(f"bar.{c}").alias(c) for c in MEASURES],
+    )
+
+
 def flatten(docs: DataFrame) -> DataFrame:
-    """One row per element of every document's ``results`` array.
+    """One row per element of every delivered document.
 
-    Columns: doc_id, feed_id, pos (0-based position in ``results``), time_ms, open,
-    close, high, low, volume, received_at.  An empty or absent ``results`` gives no rows;
-    re-delivered documents give their rows again.
+    Columns: doc_id, feed_id, pos, time_ms, open, close, high, low, volume, received_at.
+    An empty or absent ``results`` gives no rows; re-delivered documents give their rows
+    again.
     """
-    parsed = docs.select(
-        "doc_id",
-        "feed_id",
-        "received_at",
-        F.from_json(without_bom(F.col("body")), ENVELOPE).alias("doc"),
-    )
-    exploded = parsed.select(
-        "doc_id", "feed_id", "received_at", F.posexplode("doc.results").alias("pos", "bar")
-    )
-    return exploded.select(
-        "doc_id",
-        "feed_id",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("bar.time").alias("time_ms"),
-        *[F.col(f"bar.{c}").alias(c) for c in MEASURES],
-        "received_at",
+    return elements(docs, "doc_id", "feed_id", "received_at").select(
+        "doc_id", "feed_id", "pos", "time_ms", *MEASURES, "received_at"
     )
 
 
+# The scheme and host of a path, which readers and callers may write differently.
+_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/*"
+
+
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as a document: path (below the root) and body."""
+    below = re.sub(_STORE, "", root).strip("/")
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    # File names come percent-encoded, in which a plus sign stands for itself.
+    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    start = F.instr(name, f"/{below}/") + len(below) + 2
+    return files.select(F.substring(name, start, F.char_length(name)).alias("path"), F.col("value").alias("body"))
+
+
+def scan_folder(spark: SparkSession, root: str, broken: str) -> DataFrame:
+    """The bars of all JSON envelope files below ``root``: path, pos, time_ms and the
+    measures.  Files that are not a complete document give no bars and do not stop the
+    scan; their paths are written to ``broken``, with the reason."""
+    docs = with_fault(read_folder(spark, root))
+    docs.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(broken)
+    return elements(docs.where(F.col("reason").isNull()), "path")
+
+
 def with_fault(docs: DataFrame) -> DataFrame:
     """``docs`` with ``reason``: why a document cannot be read whole, or null if it can.
 

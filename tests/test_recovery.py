@@ -1,5 +1,7 @@
 """Stops, changed input and broken documents lose nothing.  All bars and documents here are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,13 @@ def test_versions_of_a_bar(spark, scratch_dir):
     found = bars.bar_version_history(spark, scratch_dir).orderBy("version").collect()
     days = [(r.version, r.close, r.known_from.day, r.known_to and r.known_to.day) for r in found]
     assert days == [(1, 1.0, 2, 4), (2, 2.0, 4, 5), (3, 1.0, 5, 6), (4, None, 6, None)]
+
+
+def test_files_are_read_by_their_folder(spark, scratch_dir):
+    folder = Path(scratch_dir) / "in box" / "v" / "a+b%20"
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text('\ufeff{"n": 1,\n"results": [{"close": 2, "time": 5}, {}]}', "utf-8")
+    (folder / "2.json").write_text('{"results": [{"time": 5}', "utf-8")
+    found = envelopes.scan_folder(spark, f"{scratch_dir}/in box", f"{scratch_dir}/broken").orderBy("pos").collect()
+    assert [tuple(r)[:5] for r in found] == [("v/a+b%20/1.json", 0, 5, None, 2.0), ("v/a+b%20/1.json", 1, None, None, None)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/broken").collect()] == [("v/a+b%20/2.json", "not_json")]

@@ -95,14 +95,13 @@ def test_tree_leaves_cut_midway(golden):
 
 
 def test_zero_future_gives_null_error(spark):
-    rows = [(1, "Z", T0 + 60000 * i, 1.0 + (i % 3), 0.0 if i == 7 else 1.0 + (i % 3), 1.0, 1.0, 1.0) for i in range(12)]
+    rows = [(1, "Z", T0 + 60000 * i, 1.0 + (i % 3), 0.0 if i == 10 else 1.0 + (i % 3), 1.0, 1.0, 1.0) for i in range(12)]
     bars = spark.createDataFrame(
         rows, "feed_id long, symbol string, time_ms long, open double, close double, high double, low double, volume double"
     )
     v = Forecast(cleaned(bars), ForecastSettings(horizon=2)).validation("linear").collect()
     by_future = {r.future: r.error_pct for r in v}
-    if 0.0 in by_future:
-        assert by_future[0.0] is None
+    assert by_future[0.0] is None
 
 
 def test_hand_computed_values(golden):
