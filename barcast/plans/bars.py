@@ -16,6 +16,7 @@ from barcast.operators.curation import latest_per_key, parse_lines, quarantine
 from barcast.runtime import join_small
 from barcast.schemas import MEASURES
 from barcast.sources import envelopes, tables
+from barcast.sources.parquet_sink import read_partitioned, write_partitioned
 
 # Tie-break among rows of one feed and minute that arrived at the same instant.
 TIEBREAK = (*MEASURES, "doc_id", "pos")
@@ -53,9 +54,14 @@ def _json_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def bar_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def arrivals(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Every valid CSV line and every envelope element with a time, as they arrived."""
-    return _csv_candidates(tables.bar_rows(spark, root)).unionByName(_json_candidates(tables.bar_docs(spark, root)))
+    return _csv_candidates(lines).unionByName(_json_candidates(docs))
+
+
+def bar_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrivals of both input tables."""
+    return arrivals(tables.bar_rows(spark, root), tables.bar_docs(spark, root))
 
 
 def _finish(spark: SparkSession, root: str, kept: DataFrame) -> DataFrame:
@@ -64,10 +70,11 @@ def _finish(spark: SparkSession, root: str, kept: DataFrame) -> DataFrame:
     return out.withColumn("time", epoch_ms_to_timestamp(F.col("time_ms")))
 
 
-def curated_bars_df(spark: SparkSession, root: str) -> DataFrame:
-    """Curated CSV bars with the day bucket and ``arrival`` (= ingested_at)."""
-    kept = latest_per_key(_csv_candidates(tables.bar_rows(spark, root)), "arrival", TIEBREAK)
-    return _finish(spark, root, kept)
+def curated_bars_df(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """Curated CSV bars with the day bucket and ``arrival`` (= ingested_at), from raw
+    ``lines`` or, without them, from the table of raw lines."""
+    lines = tables.bar_rows(spark, root) if lines is None else lines
+    return _finish(spark, root, latest_per_key(_csv_candidates(lines), "arrival", TIEBREAK))
 
 
 def envelope_bars_df(spark: SparkSession, root: str) -> DataFrame:
@@ -92,6 +99,31 @@ def curated_bars(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _stored(bars: DataFrame, out: str) -> DataFrame:
+    """``bars`` written as Parquet with one folder per symbol, and read back."""
+    write_partitioned(bars, out, ("symbol",))
+    return read_partitioned(bars.sparkSession, out, bars.schema).select(*bars.columns)
+
+
+def load_curated_bars(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the raw CSV lines: curated bars go to ``<out>/bars``, one folder per symbol,
+    and every rejected line to ``<out>/quarantine``.  Returns the written bars."""
+    bad_line_quarantine(spark, root).write.parquet(f"{out}/quarantine")
+    return _stored(curated_bars(spark, root), f"{out}/bars")
+
+
+def load_envelope_bars(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the bars of the JSON documents to ``out``, one folder per symbol, and return
+    the written bars."""
+    return _stored(envelope_bars(spark, root), out)
+
+
+def load_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write every raw CSV line that curation rejects to ``out`` and return the written lines."""
+    bad_line_quarantine(spark, root).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every raw CSV line that curation rejects, untouched, with the reason."""
     return quarantine(tables.bar_rows(spark, root))

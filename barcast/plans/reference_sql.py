@@ -611,3 +611,51 @@ SELECT feed_id, symbol, listing, last_arrival,
        listing = 'listed' AND epoch_us(now) - epoch_us(coalesce(last_arrival, listed_at)) > 48 * 3.6e9 AS alert
 FROM f
 """
+
+# The next 30 closes by each forecaster.  ``early`` holds the models compared on the latest
+# quarter of the labelled rows, ``full`` those fitted on all of them.
+_FORECASTERS = """
+    {name}_line AS (
+        SELECT feed_id,
+               CASE WHEN var_pop(close) = 0 THEN 0.0 ELSE regr_slope(future, close) END AS slope,
+               CASE WHEN var_pop(close) = 0 THEN avg(future) ELSE regr_intercept(future, close) END AS intercept
+        FROM {train} GROUP BY feed_id),
+    {name}_leaf AS (
+        SELECT feed_id, CAST(CAST(close AS FLOAT) AS DOUBLE) AS x, avg(future) AS value
+        FROM {train} GROUP BY 1, 2),
+    {name}_scored AS (
+        SELECT r.*, 'no_change' AS model, close AS prediction FROM {rows} r
+        UNION ALL SELECT r.*, 'linear', m.intercept + m.slope * r.close
+        FROM {rows} r JOIN {name}_line m USING (feed_id)
+        UNION ALL SELECT r.*, 'tree', {tree} FROM {rows} r)"""
+
+
+def _forecasters(name: str, train: str, rows: str) -> str:
+    tree = _TREE_PREDICT.replace("FROM leaf l", f"FROM {name}_leaf l").format(v="r.close", probe="r")
+    return _FORECASTERS.format(name=name, train=train, rows=rows, tree=tree)
+
+
+NEXT_CLOSES_SQL = _with(
+    f""", known AS (SELECT *, n - 30 - ceil(0.25 * (n - 30)) AS first_test FROM labelled WHERE n >= 90),
+    early_train AS (SELECT * FROM known WHERE pos + 30 < first_test),
+    test AS (SELECT * FROM known WHERE pos >= first_test),
+    latest AS (SELECT * FROM clean WHERE n >= 90 AND pos >= n - 30),
+    {_forecasters("early", "early_train", "test")},
+    errors AS (
+        SELECT feed_id, model, avg(abs(future - prediction)) AS test_mae FROM early_scored GROUP BY ALL),
+    {_forecasters("full", "known", "latest")}
+SELECT s.model, s.feed_id, s.symbol, CAST(s.pos - s.n + 31 AS INTEGER) AS step, s.time AS base_time,
+       s.close AS base_close, s.prediction, e.test_mae,
+       row_number() OVER (PARTITION BY s.feed_id, s.pos ORDER BY e.test_mae,
+                          list_position(['no_change', 'linear', 'tree'], s.model)) = 1 AS chosen
+FROM full_scored s JOIN errors e ON e.feed_id = s.feed_id AND e.model = s.model"""
+)
+
+# Both validation tables under the table and column names of older readers.
+SOURCE_NAMED_TABLES_SQL = f"""
+SELECT CASE WHEN f.format = 'csv' THEN 'valid' ELSE upper(p.base) END || v.ending AS table_name,
+       v.feed_id, upper(p.base) || '_future' AS future_name, v.time, v.close, v.future, v.prediction, v.error_pct
+FROM (SELECT '_lr_spark' AS ending, * FROM ({LINEAR_VALIDATION_SQL}) a
+      UNION ALL SELECT '_tree_spark', * FROM ({TREE_VALIDATION_SQL}) b) v
+JOIN feeds f USING (feed_id) JOIN pairs p USING (pair_id)
+"""

@@ -41,8 +41,6 @@ TYPED_CSV = T.StructType(
     ]
 )
 
-RAW_CSV = T.StructType([T.StructField(c, T.StringType()) for c in BAR_FIELDS])
-
 # A validation table: one row per series and evaluation bar.
 VALIDATION = T.StructType(
     [

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barcast.schemas import BAR_FIELDS, RAW_CSV, TYPED_CSV
+from barcast.schemas import BAR_FIELDS, TYPED_CSV
 from barcast.runtime import join_small
 
 _WRITE_OPTIONS = {
@@ -35,7 +35,7 @@ def write_feed_files(
     manifest = feeds.select("feed_id", "path")
     rows = join_small(lines, manifest, "feed_id").select("path", *columns)
     (
-        rows.repartition("path")
+        rows.hint("rebalance", "path")
         .write.mode(mode)
         .options(**_WRITE_OPTIONS)
         .partitionBy("path")
@@ -48,13 +48,15 @@ def _with_feed_id(spark: SparkSession, scanned: DataFrame, feeds: DataFrame) ->
     return join_small(scanned, manifest, "path")
 
 
-def scan_strings(spark: SparkSession, src: str, feeds: DataFrame) -> DataFrame:
-    """Scan bar CSV files with their header, every column as text.
+def scan_strings(
+    spark: SparkSession, src: str, feeds: DataFrame, columns: Sequence[str] = BAR_FIELDS
+) -> DataFrame:
+    """Scan bar CSV files with their header ``columns``, every column as text.
 
     An empty field reads as null; all other text (blanks, NaN, junk) is kept exactly.
     ``feed_id`` comes from the manifest path each file was written under.
     """
-    schema = T.StructType([*RAW_CSV.fields, T.StructField("path", T.StringType())])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "path")])
     scanned = (
         spark.read.schema(schema)
         .option("header", "true")
@@ -63,7 +65,7 @@ def scan_strings(spark: SparkSession, src: str, feeds: DataFrame) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(src)
     )
-    return _with_feed_id(spark, scanned, feeds).select("feed_id", *BAR_FIELDS)
+    return _with_feed_id(spark, scanned, feeds).select("feed_id", *columns)
 
 
 class HeaderMismatch(ValueError):
@@ -126,12 +128,13 @@ def scan_by_header(
 def export_bars(bars: DataFrame, dest: str) -> None:
     """Write bars as one CSV folder per feed (``feed_id=<id>``) with the header
     time,open,close,high,low,volume, replacing any earlier output.  Doubles are written
-    in their shortest exact decimal form and read back to the same value."""
+    in their shortest exact decimal form and read back to the same value.  A feed too large
+    for one task is written as several files of its folder."""
     rows = bars.select(
         "feed_id", F.col("time_ms").alias("time"), "open", "close", "high", "low", "volume"
     )
     (
-        rows.repartition("feed_id")
+        rows.hint("rebalance", "feed_id")
         .write.mode("overwrite")
         .options(**_WRITE_OPTIONS)
         .partitionBy("feed_id")

@@ -16,9 +16,10 @@ def write_partitioned(
 
     The default mode refuses an existing path, so a second run cannot silently replace
     or mix with the first.  Partitioning by the bar time writes one folder per time;
-    at scale partition by series (``by=('symbol',)``) instead.
+    at scale partition by series (``by=('symbol',)``) instead.  Rows of one folder are
+    gathered, but adaptive execution splits a folder too large for one task into files.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
