@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.curation import day_bucket
@@ -167,12 +167,25 @@ def label_future(
     )
 
 
+def _in_pool(horizon: int) -> Column:
+    return (F.col("n") >= 3 * horizon) & (F.col("pos") <= F.col("n") - 2 * horizon - 1)
+
+
 def training_pool(labelled: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Labelled rows the models may train on: all but the last ``horizon`` labelled rows,
     for series long enough (``n >= 3 * horizon``) to fill both windows."""
-    return labelled.where(
-        (F.col("n") >= 3 * horizon) & (F.col("pos") <= F.col("n") - 2 * horizon - 1)
-    )
+    return labelled.where(_in_pool(horizon))
+
+
+def outside_pool(labelled: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """The labelled rows that ``training_pool`` leaves."""
+    return labelled.where(~_in_pool(horizon))
+
+
+def latest_rows(clean: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """The rows that the scoring and evaluation windows and their labels lie in: the last
+    ``3 * horizon`` of each series.  Taken before labelling, they spare all others."""
+    return clean.where(F.col("pos") >= F.col("n") - 3 * horizon)
 
 
 def scoring_window(labelled: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:

@@ -155,9 +155,10 @@ class Forecast:
 
     def scoring_full(self, model: str) -> DataFrame:
         """Every labelled row scored on its own close, with pool and test flags."""
-        flags = self.pool.select(*self.key, "time_ms", F.lit(True).alias("in_pool"), "is_test")
-        rows = self.labelled.join(flags, [*self.key, "time_ms"], "left")
-        scored = self.predict(rows, model)
+        pool = self.pool.withColumn("in_pool", F.lit(True))
+        others = series.outside_pool(self.labelled, self.settings.horizon)
+        others = others.withColumns({"in_pool": F.lit(False), "is_test": F.lit(False)})
+        scored = self.predict(pool.unionByName(others), model)
         return scored.select(
             *self.key,
             "time_ms",
@@ -165,8 +166,8 @@ class Forecast:
             "future",
             "prediction",
             percent_error(F.col("future"), F.col("prediction")).alias("error_pct"),
-            F.coalesce("in_pool", F.lit(False)).alias("in_pool"),
-            F.coalesce("is_test", F.lit(False)).alias("is_test"),
+            "in_pool",
+            "is_test",
         )
 
 

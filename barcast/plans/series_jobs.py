@@ -23,34 +23,31 @@ def backfilled_bars(spark: SparkSession, root: str) -> DataFrame:
     return c.select("feed_id", "symbol", "time_ms", "time", "pos", "n", *MEASURES)
 
 
+def _closes(spark: SparkSession, root: str) -> DataFrame:
+    clean = cleaned(bar_tables.unified_bars_df(spark, root))
+    return clean.select("feed_id", "time_ms", "pos", "n", "close")
+
+
 def future_close_label(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned bar with the close 30 rows later in its feed."""
-    f = forecast(spark, root)
-    return f.labelled.select("feed_id", "time_ms", "pos", "n", "close", "future")
+    return series.label_future(_closes(spark, root))
 
 
 def training_pool(spark: SparkSession, root: str) -> DataFrame:
     """The labelled rows each feed's models may train on."""
-    f = forecast(spark, root)
-    return series.training_pool(f.labelled, f.settings.horizon).select(
-        "feed_id", "time_ms", "pos", "close", "future"
-    )
+    return series.training_pool(series.label_future(_closes(spark, root))).drop("n")
 
 
 def scoring_window(spark: SparkSession, root: str) -> DataFrame:
     """The 30 pool rows per feed whose closes are scored (lagged alignment)."""
-    f = forecast(spark, root)
-    return series.scoring_window(f.labelled, f.settings.horizon).select(
-        "feed_id", "time_ms", "pos", "close", "future"
-    )
+    latest = series.latest_rows(_closes(spark, root))
+    return series.scoring_window(series.label_future(latest)).drop("n")
 
 
 def evaluation_window(spark: SparkSession, root: str) -> DataFrame:
     """The 30 last labelled rows per feed, on which forecasts are reported."""
-    f = forecast(spark, root)
-    return series.evaluation_window(f.labelled, f.settings.horizon).select(
-        "feed_id", "time_ms", "pos", "close", "future"
-    )
+    latest = series.latest_rows(_closes(spark, root))
+    return series.evaluation_window(series.label_future(latest)).drop("n")
 
 
 def series_preview(spark: SparkSession, root: str) -> DataFrame:
