@@ -15,8 +15,6 @@ Each time a partition packs its remainders, one sequence at most is not full.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,15 +23,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.llm.byte_level import SPECIAL_TOKENS, ByteLevelEncoder, read_vocabulary
 from barcast.llm.tables import documents
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-
-# The way the vocabulary's byte-level tokenizer splits text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Remainders that a task holds before it packs them.
 REMAINDERS_AT_ONCE = 8192
@@ -101,12 +95,6 @@ def pack(counts: dict[int, int], capacity: int) -> Iterator[tuple[dict[int, int]
         counts = {n: c for n, c in counts.items() if c}
 
 
-def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
-    """Ranks of the byte-level vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
-
-
 def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of all documents with their place in sequences of ``capacity`` tokens.
 
@@ -119,11 +107,8 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
-        import tiktoken
 
-        encoding = tiktoken.Encoding(
-            "documents", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=SPECIAL_TOKENS
-        )
+        encoder = ByteLevelEncoder(vocabulary, SPECIAL_TOKENS)
         sequence = TaskContext.get().partitionId() << 40
         remainders: dict[int, list[tuple]] = defaultdict(list)
         held = 0
@@ -158,7 +143,7 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encoder.encode(text.as_py() or "")
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = (doc_id, start, ids[start : start + capacity], len(ids))

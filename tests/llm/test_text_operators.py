@@ -12,6 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from barcast.llm.byte_level import SPECIAL_TOKENS, ByteLevelEncoder, read_vocabulary
 from barcast.llm import components, language, line_dedup, packing, quality, sentencepiece_bpe, simhash
 
 # Made-up words, so that texts of any length can be built.
@@ -134,7 +135,7 @@ def test_windows_are_filled_as_by_trying_all_subsets():
 def test_packed_pieces_hold_each_id_once(spark):
     texts = [made_up(i, 40 * i) for i in range(60)] + [None, "", "<|endoftext|> 日本語 🎉 \x00"]
     docs = table(spark, texts + texts[:3], [*range(len(texts)), 900, 901, 902]).withColumnRenamed("source", "start")
-    rows = packing.pack_documents(docs.repartition(3), packing.read_vocabulary()).collect()
+    rows = packing.pack_documents(docs.repartition(3), read_vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -158,6 +159,14 @@ def test_packed_pieces_hold_each_id_once(spark):
     assert sum(sum(r["length"] for r in p) < 2048 for p in by_sequence.values()) <= 3  # one per partition
 
 
+def test_very_long_white_space_is_encoded_as_by_the_tokenizers_library():
+    encoder = ByteLevelEncoder(read_vocabulary(), SPECIAL_TOKENS)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    runs = [" " * 3_000_000, "\n" * 3_000_000, "a" + " " * 400_000 + "b c" + "\n \t" * 100_000 + "\nd<|endoftext|> x" + " " * 100_001]
+    for text in [*runs, "x" + "\u3000" * 200_000 + "\n y\x1c" + " " * 150_000 + "\x1cz"]:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sentencepiece_ids_equal_the_library(spark):
     model = sentencepiece_bpe.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -229,7 +238,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for result in (
         simhash.simhash_groups(docs), simhash.keep_one_per_group(docs), line_dedup.drop_common_lines(docs),
-        packing.pack_documents(docs, packing.read_vocabulary()), quality.keep_good_documents(docs, labels),
+        packing.pack_documents(docs, read_vocabulary()), quality.keep_good_documents(docs, labels),
         language.keep_documents_in_one_language(docs), sentencepiece_bpe.encoding_digests(docs, sentencepiece_bpe.read_model()),
     ):
         assert result.count() == 0
