@@ -21,7 +21,7 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Runs of the characters that Unicode calls white space, too long for that pattern.
-LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0  -     　]{100000,}")
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
