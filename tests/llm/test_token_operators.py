@@ -1,15 +1,17 @@
 """Packing of whole documents, alignment of two tokenizers and periodic runs, on small
 made-up documents with null, empty and repeated texts and odd characters."""
 
+import hashlib
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from barcast.llm import alignment, best_fit
+from barcast.llm import alignment, best_fit, repeats
 from barcast.llm.byte_level import read_vocabulary
 from barcast.llm.sentencepiece_bpe import read_model
 from tests.llm.test_text_operators import made_up, table
@@ -121,3 +123,58 @@ def test_empty_tables(spark):
     docs = table(spark, [])
     assert best_fit.pack_whole_documents(docs, best_fit.read_tokenizer()).count() == 0
     assert alignment.score_alignments(alignment.align_documents(docs, read_vocabulary(), read_model())).count() == 0
+
+
+def runs_by_hand(words):
+    """All stretches by trying every period at every place, without those of smaller ones."""
+    found = {}
+    for q in range(1, len(words) // 4 + 1):
+        i = 0
+        while i + q < len(words):
+            if words[i] != words[i + q]:
+                i += 1
+                continue
+            j = i
+            while j + q < len(words) and words[j] == words[j + q]:
+                j += 1
+            if j + q - i >= max(6, 4 * q):
+                found.setdefault((i, j + q - i), q)
+            i = j
+    return sorted((start, length, q) for (start, length), q in found.items())
+
+
+def test_grammar_gives_the_longest_equal_stretches():
+    rng = np.random.default_rng(1)
+    for size, letters in [(1, 1), (9, 2), (40, 1), (300, 2), (300, 3), (2000, 50)]:
+        words = rng.integers(0, letters, size)
+        words[size // 2 :] = words[: size - size // 2]
+        grammar = repeats.Grammar(words)
+        i, j = np.sort(rng.integers(0, size + 1, (2, 400)), 0)
+        i, j = i[i < j], j[i < j]
+        for a, b, found in zip(i, j, grammar.reach(i, j)):
+            assert found == next((k for k in range(size - b) if words[a + k] != words[b + k]), size - b)
+
+
+def test_runs_equal_trying_every_period(spark):
+    rng = random.Random(9)
+    texts = [None, "", " \n", "a a a a a", "a a a a a a", "a a a\x0ba\fa a a a", "x " * 500, "a b " * 40 + "a c " + "a b " * 30]
+    for _ in range(150):
+        unit = rng.choices("abc", k=rng.randint(1, 9))
+        texts.append(" ".join(rng.choices("ab", k=rng.randint(0, 30)) + unit * rng.randint(1, 7) + unit[:2] + rng.choices("abc", k=9)))
+    docs = table(spark, texts).withColumnRenamed("source", "runs")
+    rows = {r["doc_id"]: r for r in repeats.periodic_runs(docs.repartition(3)).collect()}
+    digests = {r["doc_id"]: r for r in repeats.run_digests(docs).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for i, text in enumerate(texts):
+        words = (text or "").encode().split()
+        runs = runs_by_hand(words)
+        assert [tuple(r) for r in rows[i]["runs"]] == runs
+        repeated = {k for start, length, q in runs for k in range(start + q, start + length)}
+        kept = b" ".join(w for k, w in enumerate(words) if k not in repeated).decode()
+        assert rows[i]["text"] == kept
+        most = min(runs, key=lambda r: (-Fraction(r[1], r[2]), r[0], r[2]), default=(None,) * 3)
+        d = digests[i]
+        assert (d["n_runs"], d["start"], d["length"], d["period"]) == (len(runs), *most)
+        assert d["exponent_milli"] == (1000 * most[1] // most[2] if runs else None)
+        assert d["runs_sha256"] == sha("".join("%d,%d,%d\n" % r for r in runs)) and d["collapsed_sha256"] == sha(kept)
+    assert repeats.run_digests(docs.limit(0)).count() == 0
