@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barcast.functions.numeric import epoch_ms_to_timestamp
 from barcast.operators.curation import latest_per_key, parse_lines, quarantine
 from barcast.runtime import join_small
-from barcast.schemas import MEASURES
+from barcast.schemas import ENVELOPE_BAR, MEASURES
 from barcast.sources import envelopes, tables
 from barcast.sources.parquet_sink import read_partitioned, write_partitioned
+from barcast.sources.single_document import scan_document
 
 # Tie-break among rows of one feed and minute that arrived at the same instant.
 TIEBREAK = (*MEASURES, "doc_id", "pos")
@@ -187,3 +189,11 @@ def load_documents(spark: SparkSession, docs: DataFrame, out: str) -> DataFrame:
     judged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
     envelopes.flatten(judged.where(F.col("reason").isNull())).write.parquet(f"{out}/bars")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def load_single_document(spark: SparkSession, path: str, out: str, element: T.StructType = ENVELOPE_BAR) -> DataFrame:
+    """Load the bars of one JSON document, however large it is, to ``out``, and return the
+    written rows: ``pos`` and the fields of ``element``, with ``time`` as ``time_ms``.  A file
+    that is not one complete JSON object raises ValueError and leaves no output."""
+    scan_document(spark, path, element).withColumnRenamed("time", "time_ms").write.parquet(out)
+    return spark.read.parquet(out)

@@ -25,7 +25,7 @@ BOM = "﻿"
 
 def without_bom(body: Column) -> Column:
     """The document text without a leading byte-order mark."""
-    return F.regexp_replace(body, "^" + BOM, "")
+    return F.when(body.startswith(BOM), F.substring(body, 2, 2**31 - 1)).otherwise(body)
 
 
 def elements(docs: DataFrame, *keep: str) -> DataFrame:
@@ -74,6 +74,14 @@ def scan_folder(spark: SparkSession, root: str, broken: str) -> DataFrame:
     return elements(docs.where(F.col("reason").isNull()), "path")
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one complete JSON value, of any size, apart from white space
+    around it.  It is read within an array and within an object, so that text after it shows."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    named = F.json_object_keys(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & named, F.lit(False))
+
+
 def with_fault(docs: DataFrame) -> DataFrame:
     """``docs`` with ``reason``: why a document cannot be read whole, or null if it can.
 
@@ -82,15 +90,9 @@ def with_fault(docs: DataFrame) -> DataFrame:
     ``results``.
     """
     body = without_bom(F.col("body"))
-    # Within an array and within an object, so that text after the document shows.
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    named = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
-    whole = (F.size(listed) == 1) & named.isNotNull()
-    kind = F.schema_of_variant(F.try_variant_get(named, "$.d", "variant"))
-    results = F.schema_of_variant(F.try_variant_get(named, "$.d.results", "variant"))
-    reason = F.when(~F.coalesce(whole & kind.startswith("OBJECT"), F.lit(False)), "not_json").when(
-        ~F.coalesce(results.startswith("ARRAY"), F.lit(False)), "no_results"
-    )
+    is_object = is_one_value(body) & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+    results = F.from_json(body, "results array<string>")["results"]
+    reason = F.when(~F.coalesce(is_object, F.lit(False)), "not_json").when(results.isNull(), "no_results")
     return docs.withColumn("reason", reason)
 
 
