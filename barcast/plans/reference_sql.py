@@ -659,3 +659,23 @@ FROM (SELECT '_lr_spark' AS ending, * FROM ({LINEAR_VALIDATION_SQL}) a
       UNION ALL SELECT '_tree_spark', * FROM ({TREE_VALIDATION_SQL}) b) v
 JOIN feeds f USING (feed_id) JOIN pairs p USING (pair_id)
 """
+
+# Both validations of one series per pair: of all feeds' bars for a minute, one with a close
+# first, then the one of the greatest volume, then of the smallest feed.
+_COIN_SERIES = """unified AS (
+    SELECT pair_id AS feed_id, * EXCLUDE (feed_id, pair_id)
+    FROM per_feed JOIN (SELECT feed_id, pair_id FROM feeds) USING (feed_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY pair_id, time_ms ORDER BY close IS NULL, volume DESC NULLS LAST, feed_id) = 1
+),
+filled AS ("""
+
+
+def _per_coin(sql: str) -> str:
+    return sql.replace("unified AS (", "per_feed AS (").replace("filled AS (", _COIN_SERIES, 1)
+
+
+COIN_FORECAST_VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, feed_id AS pair_id, symbol, time, close, future, prediction, error_pct FROM ({_per_coin(sql)}) {model}_rows"
+    for model, sql in (("linear", LINEAR_VALIDATION_SQL), ("tree", TREE_VALIDATION_SQL))
+)
