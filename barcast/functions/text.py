@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Epoch milliseconds: digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 # The white-space characters trimmed from raw fields: space, tab, line feed, vertical

@@ -106,7 +106,7 @@ def deliveries(docs: DataFrame) -> DataFrame:
         doc["results"].alias("results"),
     ).select(
         "feed_id", "path", "received_at", "h", "bom",
-        F.coalesce(F.size("results"), F.lit(0)).alias("k"),
+        F.size("results").alias("k"),  # null for a document that cannot be read
         F.array_max(F.col("results.time")).alias("last_ms"),
     )
     earlier = (
@@ -128,7 +128,7 @@ def deliveries(docs: DataFrame) -> DataFrame:
         F.countDistinct("path").cast("long").alias("paths"),
         F.count_if(repeated).cast("long").alias("repeated"),
         F.count_if(revised).cast("long").alias("revised"),
-        F.count_if(F.col("k") <= 0).cast("long").alias("empty"),
+        F.count_if(F.col("k") == 0).cast("long").alias("empty"),
         F.count_if("bom").cast("long").alias("with_bom"),
         F.max(F.when(F.col("k") > 0, delay_h)).cast("long").alias("max_delay_hours"),
     )

@@ -115,9 +115,12 @@ def load_curated_bars(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def load_envelope_bars(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Load the bars of the JSON documents to ``out``, one folder per symbol, and return
-    the written bars."""
-    return _stored(envelope_bars(spark, root), out)
+    """Load the bars of the JSON documents to ``<out>/bars``, one folder per symbol, and
+    return the written bars.  Documents that cannot be read whole give no bars; they are set
+    aside with the reason in ``<out>/quarantine``."""
+    judged = envelopes.with_fault(tables.bar_docs(spark, root))
+    judged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    return _stored(envelope_bars(spark, root), f"{out}/bars")
 
 
 def load_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -61,6 +61,7 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     # File names come percent-encoded, in which a plus sign stands for itself.
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    name = F.concat(F.lit("/"), F.regexp_replace(name, _STORE, ""))
     start = F.instr(name, f"/{below}/") + len(below) + 2
     return files.select(F.substring(name, start, F.char_length(name)).alias("path"), F.col("value").alias("body"))
 

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from barcast.plans.bars import load_single_document
+from barcast.operators.quality import deliveries
+from barcast.plans.bars import load_envelope_bars, load_single_document
 from barcast.schemas import ENVELOPE_BAR
 from barcast.sources.envelopes import with_fault
 from barcast.sources.single_document import scan_document
@@ -68,3 +69,16 @@ def test_faults_of_documents(spark):
     expected = {**dict.fromkeys(whole), **dict.fromkeys(no_results, "no_results"), **dict.fromkeys(not_json, "not_json")}
     docs = spark.createDataFrame([(b,) for b in expected], "body string")
     assert {r["body"]: r["reason"] for r in with_fault(docs).collect()} == expected
+
+
+def test_a_broken_document_is_recorded_and_not_counted_as_empty(spark, scratch_dir):
+    whole = json.dumps({"results": [{"time": 60000, "open": 1.0}]})
+    rows = [(1, 1, "a", whole), (2, 1, "b", whole[:30]), (3, 1, "c", '{"results": []}')]
+    docs = spark.createDataFrame(rows, "doc_id long, feed_id long, path string, body string")
+    docs = docs.selectExpr("*", "TIMESTAMP'2021-01-01' AS received_at")
+    docs.write.parquet(f"{scratch_dir}/bar_docs.parquet")
+    spark.createDataFrame([(1, 1, "json", "v")], "feed_id long, pair_id long, format string, venue string").write.parquet(f"{scratch_dir}/feeds.parquet")
+    spark.createDataFrame([(1, "ab")], "pair_id long, symbol string").write.parquet(f"{scratch_dir}/pairs.parquet")
+    assert [r["open"] for r in load_envelope_bars(spark, scratch_dir, f"{scratch_dir}/out").collect()] == [1.0]
+    assert [(r["doc_id"], r["reason"]) for r in spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()] == [(2, "not_json")]
+    assert deliveries(docs).first()["empty"] == 1
