@@ -2,10 +2,11 @@
 
 Vectors are projected onto a few random Gaussian directions and indexed there by a
 kd-tree.  The square of a projected distance is the square of the true distance times a
-chi-square variable, so the order of projected neighbours says how likely a true
-neighbour is still to come.  A query takes the leaves of the tree in order of projected
-distance, verifies their vectors, and stops once a chi-square test finds that a nearer
-one than those it has would have come already with the wanted confidence.
+chi-square variable, so it says how likely a vector is to be nearer than those already
+found.  A query first looks at the leaf nearest to it, which bounds the distance of its
+neighbours and rules out leaves that lie too far away.  The vectors of the others are
+verified in order of projected distance, until a chi-square test finds that one nearer than
+the last of the best would have come already with the wanted confidence.
 
 Nearness is the inner product.  With one more component, which brings all candidates to
 the same length, the largest inner product is the smallest distance.
@@ -24,15 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.tables import read_table
-from barcast.llm.vectors import matrix, usable_vectors
+from barcast.llm.vectors import matrix, usable
 
 NEIGHBOURS = 20
-DIRECTIONS = 8  # even, for the closed form of the chi-square distribution
-CONFIDENCE = 0.97
-BLOCK_ROWS = 8192
-CHUNK_QUERIES = 2048
+DIRECTIONS = 24  # even, for the closed form of the chi-square distribution
+CONFIDENCE = 0.9
+BLOCK_ROWS = 16384
+CHUNK_QUERIES = 1024
 LEAF_ROWS = 64
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 128
+VERIFIED_AT_ONCE = 256
 # Inner products this close to the last place are computed again before they are ranked.
 MARGIN = 1e-9
 
@@ -60,10 +62,11 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
 
 
 class ProjectedIndex:
-    """A kd-tree over the projections of a block of vectors."""
+    """A kd-tree over the projections of a block of vectors.  ``verified`` counts the inner
+    products that searches have computed."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, confidence: float = CONFIDENCE):
-        self.confidence = confidence
+        self.confidence, self.verified = confidence, 0
         norms = (vectors**2).sum(axis=1)
         self.length = norms.max()
         self.directions = np.random.default_rng(7).normal(size=(vectors.shape[1] + 1, DIRECTIONS))
@@ -71,40 +74,61 @@ class ProjectedIndex:
         points = vectors @ self.directions[:-1] + level[:, None] * self.directions[-1]
         leaves = kd_leaves(points)
         order = np.concatenate(leaves)
-        self.ends = np.cumsum([len(leaf) for leaf in leaves])
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.sizes = np.array([len(leaf) for leaf in leaves])
+        self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
         self.low = np.stack([points[leaf].min(axis=0) for leaf in leaves])
         self.high = np.stack([points[leaf].max(axis=0) for leaf in leaves])
 
+    def _may_be_nearer(self, projected: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """Whether a vector within ``distance`` is still likely at a projected distance (both
+        squared) or beyond it."""
+        return chi_square_at_most(projected / np.maximum(distance, 1e-300)) < self.confidence
+
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places of queries and of their nearest vectors, with the inner products; a
         query does not find its own id.  Every row tied for the last place is returned."""
-        k = min(k, len(self.ids))
         points = queries @ self.directions[:-1]
-        gaps = np.zeros((len(queries), len(self.ends)))  # squared projected distance to each leaf
+        lengths = (queries**2).sum(axis=1) + self.length
+        own = self.ids == ids[:, None]
+        products = np.full(own.shape, -np.inf)
+        best = np.full((len(queries), k), -np.inf)
+
+        def verify(rows: np.ndarray, found: np.ndarray) -> None:
+            """Compute the products of the queries ``rows`` with the vectors ``found`` of each."""
+            self.verified += found.size
+            new = np.einsum("qd,qvd->qv", queries[rows], self.vectors[found])
+            new[own[rows[:, None], found]] = -np.inf
+            known = products[rows[:, None], found] > -np.inf
+            products[rows[:, None], found] = new
+            new[known] = -np.inf  # each vector takes one place only
+            best[rows] = np.partition(np.hstack([best[rows], new]), -k, axis=1)[:, -k:]
+
+        gaps = np.zeros((len(queries), len(self.sizes)))  # squared projected distance to each leaf
         for d in range(DIRECTIONS):
             p = points[:, [d]]
             gaps += np.maximum(np.maximum(self.low[:, d] - p, p - self.high[:, d]), 0) ** 2
-        order = gaps.argsort(axis=1)
-        rank = order.argsort(axis=1)
-        products = np.full((len(queries), len(self.ids)), -np.inf)
-        own = self.ids == ids[:, None]
-        lengths = (queries**2).sum(axis=1) + self.length
-        searching, done, step = np.arange(len(queries)), 0, max(4, -(-k // LEAF_ROWS))
-        while searching.size and done < len(self.ends):
-            wanted = (rank[searching] >= done) & (rank[searching] < done + step)
-            for leaf in np.flatnonzero(wanted.any(axis=0)):
-                rows = searching[wanted[:, leaf]]
-                start, end = self.ends[leaf - 1] if leaf else 0, self.ends[leaf]
-                products[rows, start:end] = queries[rows] @ self.vectors[start:end].T
-            products[own] = -np.inf
-            done, step = done + step, step * 2
-            if done < len(self.ends):
-                last = np.partition(products[searching], -k, axis=1)[:, -k]
-                distance = np.maximum(lengths[searching] - 2 * last, 1e-300)  # squared; infinite if k are not found yet
-                following = gaps[searching, order[searching, done]]
-                searching = searching[chi_square_at_most(following / distance) < self.confidence]
-        last = np.partition(products, -k, axis=1)[:, -k]
+        starts, nearest = np.cumsum(self.sizes) - self.sizes, gaps.argmin(axis=1)
+        for leaf in np.unique(nearest):
+            rows = np.flatnonzero(nearest == leaf)
+            verify(rows, np.tile(np.arange(starts[leaf], starts[leaf] + self.sizes[leaf]), (len(rows), 1)))
+
+        # Infinite while fewer than k are found, so that nothing is ruled out.
+        reach = lengths - 2 * best.min(axis=1)
+        opened = self._may_be_nearer(gaps, reach[:, None])
+        opened[np.arange(len(queries)), nearest] = False
+        projected = (points**2).sum(axis=1)[:, None] + (self.points**2).sum(axis=1) - 2 * points @ self.points.T
+        projected[~np.repeat(opened, self.sizes, axis=1)] = np.inf
+        order = projected.argsort(axis=1)
+        searching = np.arange(len(queries))
+        for done in range(0, len(self.ids), VERIFIED_AT_ONCE):
+            searching = searching[np.isfinite(projected[searching, order[searching, done]])]
+            following = np.maximum(projected[searching, order[searching, done]], 0)
+            distance = lengths[searching] - 2 * best[searching].min(axis=1)
+            searching = searching[self._may_be_nearer(following, distance)]
+            if not searching.size:
+                break
+            verify(searching, order[searching, done : done + VERIFIED_AT_ONCE])
+        last = best.min(axis=1)
         q, v = np.nonzero((products >= last[:, None] - MARGIN) & (products > -np.inf))
         return q, v, (queries[q] * self.vectors[v]).sum(axis=1)
 
@@ -130,15 +154,16 @@ def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query row.
 
-    ``embeddings`` has vec_id and embedding; other columns are ignored.  Candidates are
-    all rows of as many dimensions but the query itself.  Vectors that are null, zero or
+    ``embeddings`` has vec_id and embedding; only ``is_query`` may use other columns.
+    Candidates are all rows of as many dimensions but the query itself.  Vectors that are null, zero or
     not finite take no part.  Rows that repeat a vec_id count once.  Returns query_id,
     rank (from 1), vec_id and score, in double precision.
     """
-    label = embeddings["label"] if "label" in embeddings.columns else F.lit(None)
-    vectors = usable_vectors(embeddings.select("vec_id", "embedding", label.alias("label"))).select("vec_id", "size", "embedding")
-    queries = vectors.where(is_query)
-    n, n_queries = vectors.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
+    vectors = embeddings.where(usable(F.col("embedding"))).select(
+        "vec_id", F.size("embedding").alias("size"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks")
+    )
+    n, n_queries = vectors.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    queries, vectors = vectors.where("asks").drop("asks"), vectors.drop("asks")
     blocks, chunks = max(1, math.ceil(n / BLOCK_ROWS)), max(1, math.ceil(n_queries / CHUNK_QUERIES))
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:

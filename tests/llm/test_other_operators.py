@@ -114,6 +114,26 @@ def test_neighbours_recall_scores_and_ties(spark, monkeypatch):
     assert {r["query_id"] for r in found if r["query_id"] >= 1000} <= {1050}
 
 
+def test_search_stops_before_it_has_seen_all_vectors():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 32)) / 6 + np.repeat(rng.normal(size=(40, 32)), 100, axis=0)
+    ids, asked = np.arange(len(x)), np.arange(0, len(x), 40)
+    index = neighbours.ProjectedIndex(ids, x)
+    q, v, score = index.search(ids[asked], x[asked], 20)
+    products = x[asked] @ x.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    last = np.sort(products, axis=1)[:, -20]
+    assert (score >= last[q] - 1e-9).sum() / (20 * len(asked)) >= 0.9
+    assert index.verified < 0.7 * len(asked) * len(x)
+
+
+def test_queries_are_chosen_by_any_column(spark):
+    rows = [(i, [float(i), 1.0], i % 3) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, size int")
+    found = neighbours.nearest_neighbours(vectors, F.col("size") == 1, k=2).collect()
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found} == {(1, 1): 8, (1, 2): 7, (4, 1): 8, (4, 2): 7, (7, 1): 8, (7, 2): 6}
+
+
 def test_empty_embeddings(spark):
     none = spark.createDataFrame([], VECTORS)
     assert embedding_dedup.linked_groups(none).count() == 0
