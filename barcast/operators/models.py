@@ -114,21 +114,16 @@ def fit_tree(
     )
 
 
-def predict_tree(
-    rows: DataFrame, leaves: DataFrame, key: Sequence[str] = KEY, x: str = "close",
-    out: str = "prediction",
-) -> DataFrame:
-    """Score ``x`` with the series' tree: the value of the nearest leaf after rounding
-    ``x`` to 32-bit float, ties to the lower leaf; beyond the ends, the end leaf.
+def leaves_around(values: DataFrame, leaves: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The leaves (structs of x and value) next to each distinct ``_v`` of ``values``:
+    ``below``, at or below it, and ``above``, strictly above; null where there is none.
 
-    Distinct (series, value) probes are placed on the value axis together with the
-    leaves, per value bucket; a running ``last`` in each direction finds the nearest
-    leaf at or below and strictly above, and a per-bucket summary supplies them from
-    other buckets when a bucket has none.  Rows of series without a tree are dropped.
+    The values are placed on the value axis together with the leaves, per value bucket; a
+    running ``last`` in each direction finds the nearest leaves, and a per-bucket summary
+    supplies them from other buckets when a bucket has none.
     """
     key = list(key)
-    rows = rows.withColumn("_v", to_float32(F.col(x)))
-    probes = rows.select(*key, "_v").distinct().select(
+    probes = values.select(*key, "_v").distinct().select(
         *key,
         F.col("_v").alias("_val"),
         F.lit(1).alias("_kind"),
@@ -169,17 +164,29 @@ def predict_tree(
         .over(wbd.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_above_b"),
     )
-    scored = (
+    return (
         axis.where(F.col("_kind") == 1)
         .join(buckets, [*key, "_b"])
         .select(
             *key,
             F.col("_val").alias("_v"),
-            F.coalesce("_below", "_below_b").alias("p"),
-            F.coalesce("_above", "_above_b").alias("s"),
+            F.coalesce("_below", "_below_b").alias("below"),
+            F.coalesce("_above", "_above_b").alias("above"),
         )
     )
-    p, s = F.col("p"), F.col("s")
+
+
+def predict_tree(
+    rows: DataFrame, leaves: DataFrame, key: Sequence[str] = KEY, x: str = "close",
+    out: str = "prediction",
+) -> DataFrame:
+    """Score ``x`` with the series' tree: the value of the nearest leaf after rounding
+    ``x`` to 32-bit float, ties to the lower leaf; beyond the ends, the end leaf.  Rows of
+    series without a tree are dropped."""
+    key = list(key)
+    rows = rows.withColumn("_v", to_float32(F.col(x)))
+    scored = leaves_around(rows, leaves, key)
+    p, s = F.col("below"), F.col("above")
     value = (
         F.when(s.isNull(), p["value"])
         .when(p.isNull(), s["value"])

@@ -679,3 +679,37 @@ COIN_FORECAST_VALIDATION_SQL = " UNION ALL ".join(
     f"SELECT '{model}' AS model, feed_id AS pair_id, symbol, time, close, future, prediction, error_pct FROM ({_per_coin(sql)}) {model}_rows"
     for model, sql in (("linear", LINEAR_VALIDATION_SQL), ("tree", TREE_VALIDATION_SQL))
 )
+
+# Both models fitted anew at every midnight that a cadence of 1, 7 or 30 days asks for.
+REFIT_CADENCE_SQL = _with(
+    """, starts AS (SELECT feed_id, time_ms // 86400000 + 1 AS start FROM clean WHERE pos = 89),
+    dated AS (
+        SELECT l.feed_id, l.close, l.future, CAST(CAST(l.close AS FLOAT) AS DOUBLE) AS x,
+               l.time_ms // 86400000 AS day, c.time_ms // 86400000 + 1 AS known, start
+        FROM labelled l JOIN clean c ON c.feed_id = l.feed_id AND c.pos = l.pos + 30
+        JOIN starts s ON s.feed_id = l.feed_id),
+    scored AS (
+        SELECT *, day - (day - start) % refit_days AS fit
+        FROM dated, (SELECT unnest([1, 7, 30]) AS refit_days) WHERE day >= start),
+    fits AS (SELECT DISTINCT feed_id, fit FROM scored),
+    fitted AS (SELECT f.fit, d.* FROM fits f JOIN dated d ON d.feed_id = f.feed_id AND d.known <= f.fit),
+    dated_lines AS (
+        SELECT feed_id, fit,
+               CASE WHEN min(close) = max(close) THEN 0.0 ELSE regr_slope(future, close) END AS slope,
+               CASE WHEN min(close) = max(close) THEN avg(future) ELSE regr_intercept(future, close) END AS intercept
+        FROM fitted GROUP BY feed_id, fit),
+    leaves AS (SELECT feed_id, fit, x, avg(future) AS value FROM fitted GROUP BY feed_id, fit, x),
+    predicted AS (
+        SELECT s.feed_id, 'linear' AS model, refit_days, s.fit, future, intercept + slope * close AS prediction
+        FROM scored s JOIN dated_lines l ON l.feed_id = s.feed_id AND l.fit = s.fit
+        UNION ALL
+        SELECT s.feed_id, 'tree', refit_days, s.fit, future,
+               CASE WHEN a.x IS NULL OR s.x <= (b.x + a.x) / 2 THEN b.value ELSE a.value END
+        FROM scored s
+        ASOF LEFT JOIN leaves b ON b.feed_id = s.feed_id AND b.fit = s.fit AND s.x >= b.x
+        ASOF LEFT JOIN leaves a ON a.feed_id = s.feed_id AND a.fit = s.fit AND s.x < a.x)
+SELECT feed_id, model, CAST(refit_days AS INTEGER) AS refit_days, count(DISTINCT fit) AS refits, count(*) AS n_scored,
+       avg(abs(future - prediction)) AS mae,
+       avg(abs(future - prediction) / abs(nullif(future, 0)) * 100) AS mape
+FROM predicted GROUP BY feed_id, model, refit_days"""
+)

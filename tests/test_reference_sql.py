@@ -3,7 +3,7 @@ sets: the small one with dirty lines and the odd one with nulls and repeated key
 
 import pytest
 
-from barcast.plans import analysis, bars, incremental, named_tables, next_closes, reference_sql, reports, series_jobs
+from barcast.plans import analysis, bars, incremental, named_tables, next_closes, reference_sql, refits, reports, series_jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -49,6 +49,7 @@ JOBS = [
     ("delivery_report", reports.delivery_report, set()),
     ("horizon_sweep", analysis.horizon_sweep, FLOAT32),
     ("rolling_backtest", analysis.rolling_backtest, FLOAT32),
+    ("refit_cadence", refits.refit_cadence, set()),
     ("late_bar_drop", incremental.late_bar_drop, set()),
 ]
 
