@@ -34,20 +34,24 @@ def _predict(rows: DataFrame, train: DataFrame) -> DataFrame:
     return out
 
 
+def split_by_time(labelled: DataFrame, settings: ForecastSettings = ForecastSettings()) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows of every series, the test rows being the last ``test_fraction`` of
+    the labelled ones.  A row trains only if its future bar comes before the first of them,
+    so no test price is known in training."""
+    known = F.col("n") - settings.horizon
+    first_test = known - F.ceil(known * F.lit(settings.test_fraction))
+    return labelled.where(F.col("pos") + settings.horizon < first_test), labelled.where(F.col("pos") >= first_test)
+
+
 def next_closes(clean: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """The next ``horizon`` closes of every series of at least three horizons, by each
     forecaster, with its mean absolute error on the test rows; ``chosen`` marks the
-    series' best one.
-
-    Test rows are the last ``test_fraction`` of the labelled rows.  A row trains only if its
-    future bar comes before the first of them, so no test price is known in training.
-    """
+    series' best one.  Train and test rows are those of ``split_by_time``."""
     h = settings.horizon
     rows = clean.where(F.col("n") >= 3 * h).select("feed_id", "symbol", "time_ms", "pos", "n", "close")
     labelled = cut_lineage(series.label_future(rows, h))
-    known = F.col("n") - h
-    first_test = known - F.ceil(known * F.lit(settings.test_fraction))
-    tested = _predict(labelled.where(F.col("pos") >= first_test), labelled.where(F.col("pos") + h < first_test))
+    train, test = split_by_time(labelled, settings)
+    tested = _predict(test, train)
     errors = tested.groupBy("feed_id", "model").agg(F.avg(F.abs(F.col("future") - F.col("prediction"))).alias("test_mae"))
     preference = F.array_position(F.array(*[F.lit(m) for m in FORECASTERS]), F.col("model"))
     best_first = Window.partitionBy("feed_id").orderBy("test_mae", preference)

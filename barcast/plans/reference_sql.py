@@ -713,3 +713,27 @@ SELECT feed_id, model, CAST(refit_days AS INTEGER) AS refit_days, count(DISTINCT
        avg(abs(future - prediction) / abs(nullif(future, 0)) * 100) AS mape
 FROM predicted GROUP BY feed_id, model, refit_days"""
 )
+
+# Trades by both models' forecasts on the latest quarter of the labelled rows: the first
+# signal opens one, and the next is the first signal at least 30 rows later.
+FORECAST_TRADES_SQL = "WITH RECURSIVE " + _steps() + f""", known AS (
+        SELECT *, n - 30 - ceil(0.25 * (n - 30)) AS first_test FROM labelled WHERE n >= 90),
+    early_train AS (SELECT * FROM known WHERE pos + 30 < first_test),
+    test AS (SELECT * FROM known WHERE pos >= first_test),
+    {_forecasters("early", "early_train", "test")},
+    signals AS MATERIALIZED (
+        SELECT model, feed_id, pos FROM early_scored
+        WHERE model <> 'no_change' AND close > 0 AND prediction - close > close * 1e-9),
+    following AS MATERIALIZED (
+        SELECT s.*, t.pos AS next_pos
+        FROM signals s ASOF LEFT JOIN signals t ON t.model = s.model AND t.feed_id = s.feed_id AND s.pos + 30 <= t.pos),
+    trades AS (
+        SELECT f.*, 1 AS trade FROM following f
+        JOIN (SELECT model, feed_id, min(pos) AS pos FROM signals GROUP BY ALL) USING (model, feed_id, pos)
+        UNION ALL
+        SELECT f.*, t.trade + 1 FROM trades t
+        JOIN following f ON f.model = t.model AND f.feed_id = t.feed_id AND f.pos = t.next_pos)
+SELECT t.model, t.feed_id, t.trade, b.time AS buy_time, b.close AS buy_close, s.time AS sell_time, s.close AS sell_close,
+       (s.close - b.close) / b.close * 100 AS gain_pct
+FROM trades t JOIN clean b ON b.feed_id = t.feed_id AND b.pos = t.pos
+JOIN clean s ON s.feed_id = t.feed_id AND s.pos = t.pos + 30"""

@@ -3,7 +3,7 @@ sets: the small one with dirty lines and the odd one with nulls and repeated key
 
 import pytest
 
-from barcast.plans import analysis, bars, incremental, named_tables, next_closes, reference_sql, refits, reports, series_jobs
+from barcast.plans import analysis, backtest, bars, incremental, named_tables, next_closes, reference_sql, refits, reports, series_jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -68,6 +68,7 @@ WRITERS = [
     ("curated_bars", bars.load_curated_bars, set()),
     ("envelope_bars", bars.load_envelope_bars, set()),
     ("bad_line_quarantine", bars.load_quarantine, set()),
+    ("forecast_trades", backtest.forecast_trading_backtest, set()),
     ("next_closes", next_closes.write_next_closes, set()),
     ("source_named_tables", named_tables.source_named_tables, FLOAT32),
 ]
