@@ -16,6 +16,8 @@ fit, and its mean label is taken from running sums over the steps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,3 +97,18 @@ def predict_tree_at(rows: DataFrame, train: DataFrame) -> DataFrame:
     means = means.withColumn("prediction", F.sum("total").over(so_far) / F.sum("n").over(so_far)).where("asks")
     leaf = nearest.join(means.select("feed_id", "x", F.col("step").alias("fit"), "prediction"), ["feed_id", "x", "fit"]).drop("x")
     return rows.join(leaf, ["feed_id", "fit", "_v"]).drop("_v")
+
+
+def merged_lines(moments: DataFrame, key: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """The least-squares line per ``key`` over the rows that ``moments`` sum up, which may
+    be any parts of them: key, slope, intercept and n_train, as ``fit_linear`` gives."""
+    whole, n = Window.partitionBy(*key), F.col("n")
+    moments = moments.withColumns({f"centre_{c}": F.sum(n * F.col(f"mean_{c}")).over(whole) / F.sum(n).over(whole) for c in "xy"})
+    dx, dy = F.col("mean_x") - F.col("centre_x"), F.col("mean_y") - F.col("centre_y")
+    merged = moments.groupBy(*key, "centre_x", "centre_y").agg(
+        F.sum(F.col("sxx") + n * dx * dx).alias("sxx"), F.sum(F.col("sxy") + n * dx * dy).alias("sxy"),
+        F.sum(n).alias("n_train"), (F.min("lo") < F.max("hi")).alias("varies"),
+    )
+    slope = F.when(F.col("varies"), F.try_divide("sxy", "sxx")).otherwise(0.0)
+    merged = merged.withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+    return merged.select(*key, "slope", (F.col("centre_y") - F.col("slope") * F.col("centre_x")).alias("intercept"), "n_train")
