@@ -91,7 +91,7 @@ def _day_summary(local: DataFrame, key: Sequence[str], fill: Sequence[str]) -> D
         any_missing = F.lit(False)
         for p in lastpos:
             any_missing = any_missing | p.isNull()
-        n = F.when(any_missing, F.lit(0)).otherwise(F.least(*lastpos) + 1)
+        n = F.when(any_missing, F.lit(0)).otherwise(F.array_min(F.array(*lastpos)) + 1)
     else:
         n = F.col("n_bars")
     keep = [*part, "_offset", "n_bars", n.cast("long").alias("n")] + [f"_carry_{c}" for c in fill]
