@@ -105,3 +105,13 @@ def test_files_are_read_by_their_folder(spark, scratch_dir):
     found = envelopes.scan_folder(spark, f"{scratch_dir}/in box", f"{scratch_dir}/broken").orderBy("pos").collect()
     assert [tuple(r)[:5] for r in found] == [("v/a+b%20/1.json", 0, 5, None, 2.0), ("v/a+b%20/1.json", 1, None, None, None)]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/broken").collect()] == [("v/a+b%20/2.json", "not_json")]
+
+
+def test_stored_days_hold_all_symbols(spark, scratch_dir):
+    """More feeds make larger files, not more of them."""
+    symbols = spark.range(40).selectExpr("id as feed_id", "concat('s', id) as symbol")
+    lines = symbols.select("feed_id", F.lit(str(T0)).alias("time"), *[F.lit("1").alias(c) for c in ("open", "close", "high", "low", "volume")])
+    actions = incremental.merge_batch(spark, lines.withColumn("ingested_at", F.timestamp_millis(F.lit(T0))), symbols, scratch_dir, "a")
+    assert [r.action for r in actions.collect()] == ["inserted"] * 40
+    assert len(list(Path(scratch_dir, "bars").rglob("*.parquet"))) == 1
+    assert incremental.read_store(spark, f"{scratch_dir}/bars").select("symbol").distinct().count() == 40
