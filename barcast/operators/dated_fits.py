@@ -8,22 +8,25 @@ Two sets of moments merge into those of all their rows without losing precision,
 over the days of a series gives the line of every fit.
 
 Tree: a fit knows the closes that occurred in its training rows, so a close belongs to every
-fit from its first occurrence on.  The steps before a fit are cut into blocks whose lengths
-are powers of two, one for each 1 in the binary number of these steps.  A close is entered in
-the few blocks that hold its first step, the nearest one is searched in the blocks of the
-fit, and its mean label is taken from running sums over the steps.
+fit from its first occurrence on.  Training rows and scored rows meet once, by feed and band
+of closes.  Inside a band the fits are taken in order of time, each adding its new training
+rows to the sums of their closes; the nearest closes of other bands come from a summary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barcast.functions.numeric import to_float32
-from barcast.operators.models import leaves_around
+from barcast.operators.models import value_bucket
+from barcast.runtime import small_side
 
 MOMENTS = "feed_id long, step int, n long, mean_x double, mean_y double, sxx double, sxy double, lo double, hi double"
 LINES = "feed_id long, step int, slope double, intercept double, n_train long"
@@ -63,40 +66,89 @@ def lines_at(moments: DataFrame, fits: DataFrame) -> DataFrame:
     return steps.fillna(0, ["n"]).groupBy("feed_id").applyInPandas(_merge_steps, LINES).join(fits, ["feed_id", "step"], "left_semi")
 
 
+def _band(v: Column) -> Column:
+    """Bands of 1.6 % of the value: wide enough that few groups are left, narrow enough that
+    none holds a whole moving series."""
+    return F.floor(value_bucket(v) / 16)
+
+
+def _outer_leaves(asked: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
+    """For every band and fit of one feed that ``asked`` names, the nearest closes below and
+    above the band that the fit knows, from the lowest and highest close of each band and step."""
+    bands, at = np.unique(ends["band"], return_inverse=True)
+    low, high, found = np.full(len(bands), np.inf), np.full(len(bands), -np.inf), []
+    ends, before = ends.assign(at=at).sort_values("step"), 0
+    for fit, of_fit in asked.groupby("fit"):
+        upto = int(np.searchsorted(ends["step"], fit, "right"))
+        new, before = ends.iloc[before:upto], upto
+        np.minimum.at(low, new["at"], new["lo"])
+        np.maximum.at(high, new["at"], new["hi"])
+        known = np.flatnonzero(low < np.inf)
+        below = np.searchsorted(bands[known], of_fit["band"], "left") - 1
+        above = np.searchsorted(bands[known], of_fit["band"], "right")
+        for side, place, x in ((-1, below, high[known]), (1, above, low[known])):
+            there = (place >= 0) & (place < len(known))
+            found.append(of_fit[there].assign(side=side, x=x[place[there]]))
+    return pd.concat(found) if found else asked.assign(side=0, x=0.0)
+
+
+def _score_band(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Score the rows of one feed and band of closes, fit by fit in order of time."""
+    v, fits = asked["_v"].to_numpy(), asked["fit"].to_numpy()
+    x, step, side, total, n = (known[c].to_numpy() for c in ("x", "step", "side", "total", "n"))
+    order = np.argsort(step, kind="stable")
+    own, outer = order[side[order] == 0], order[side[order] != 0]
+    leaves, at = np.unique(x[own], return_inverse=True)
+    totals, counts, before = np.zeros(len(leaves)), np.zeros(len(leaves)), 0
+    prediction, by_fit = np.full(len(v), np.nan), np.argsort(fits, kind="stable")
+    found, starts = np.unique(fits[by_fit], return_index=True)
+    for fit, rows in zip(found, np.split(by_fit, starts[1:])):
+        upto = int(np.searchsorted(step[own], fit, "right"))
+        np.add.at(totals, at[before:upto], total[own[before:upto]])
+        np.add.at(counts, at[before:upto], n[own[before:upto]])
+        before = upto
+        held = np.flatnonzero(counts)
+        beside = outer[slice(*np.searchsorted(step[outer], [fit, fit + 1]))]
+        below, above = beside[side[beside] < 0], beside[side[beside] > 0]
+        xs = np.concatenate([x[below], leaves[held], x[above]])
+        means = np.concatenate([total[below] / n[below], totals[held] / counts[held], total[above] / n[above]])
+        if len(xs):
+            over = np.searchsorted(xs, v[rows], "right")
+            lower, upper = np.maximum(over - 1, 0), np.minimum(over, len(xs) - 1)
+            prediction[rows] = means[np.where((over > 0) & (v[rows] <= (xs[lower] + xs[upper]) / 2) | (over == len(xs)), lower, upper)]
+    scored = asked.drop_columns(["_v", "band"]).append_column("prediction", pa.array(prediction))
+    return scored.filter(pa.array(~np.isnan(prediction)))
+
+
 def predict_tree_at(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``prediction``: the row's close scored by the fully grown tree (``fit_tree``) over
     the rows of ``train`` whose ``step`` is at most the row's ``fit``.
 
     Steps are integers from 0 on.  Rows of a fit without training rows are dropped.
     """
-    rows = rows.withColumn("_v", to_float32(F.col("close")))
-    levels = int(rows.agg(F.max("fit")).first()[0] or 0) + 1
-    levels = f"sequence(0, {levels.bit_length() - 1})"
-    sums = train.groupBy("feed_id", to_float32(F.col("close")).alias("x"), "step").agg(
-        F.sum("future").alias("total"), F.count(F.lit(1)).alias("n")
-    )
-    # Blocks at even places are those that a later fit can be made of.
-    first = sums.groupBy("feed_id", "x").agg(F.min("step").alias("step"), F.lit(None).cast("double").alias("value"))
-    entered = first.withColumn("level", F.expr(f"explode(filter({levels}, b -> shiftright(step, b) % 2 = 0))"))
-    entered = entered.withColumn("block", F.expr("shiftright(step, level)"))
-    asked = rows.select("feed_id", "fit", "_v").distinct()
-    searched = asked.withColumn("level", F.expr(f"explode(filter({levels}, b -> shiftright(fit + 1, b) % 2 = 1))"))
-    searched = searched.withColumn("block", F.expr("shiftright(fit + 1, level) - 1"))
-
-    key = ["feed_id", "level", "block"]
-    around = searched.join(leaves_around(searched, entered, key), [*key, "_v"]).groupBy("feed_id", "fit", "_v").agg(
-        F.max("below.x").alias("below"), F.min("above.x").alias("above")
+    columns, close = rows.columns, to_float32(F.col("close"))
+    rows = rows.withColumn("_v", close).withColumn("band", _band(F.col("_v")))
+    known = train.select("feed_id", close.alias("x"), "step", "future").withColumn("band", _band(F.col("x")))
+    ends = known.groupBy("feed_id", "band", "step").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    asked = rows.select("feed_id", "band", "fit").distinct()
+    outer = asked.groupBy("feed_id").cogroup(ends.groupBy("feed_id")).applyInPandas(
+        _outer_leaves, "feed_id long, band long, fit int, side int, x double"
     )
-    lower = F.col("above").isNull() | (F.col("_v") <= (F.col("below") + F.col("above")) / 2)
-    nearest = around.select("feed_id", "fit", "_v", F.when(lower, F.col("below")).otherwise(F.col("above")).alias("x"))
-
-    # The sums of a close up to each fit that asks for it; a step's own sums come before the fit.
-    fits = nearest.where("x IS NOT NULL").select("feed_id", "x", F.col("fit").alias("step"), F.lit(True).alias("asks")).distinct()
-    so_far = Window.partitionBy("feed_id", "x").orderBy("step", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    means = sums.withColumn("asks", F.lit(False)).unionByName(fits, allowMissingColumns=True)
-    means = means.withColumn("prediction", F.sum("total").over(so_far) / F.sum("n").over(so_far)).where("asks")
-    leaf = nearest.join(means.select("feed_id", "x", F.col("step").alias("fit"), "prediction"), ["feed_id", "x", "fit"]).drop("x")
-    return rows.join(leaf, ["feed_id", "fit", "_v"]).drop("_v")
+    outer = small_side(outer)
+    sums = [F.sum("future").alias("total"), F.count(F.lit(1)).alias("n")]
+    # The closes that other bands ask for, summed up by step before they meet the fits.
+    steps = known.join(small_side(outer.select("feed_id", "x").distinct()), ["feed_id", "x"], "left_semi")
+    steps = steps.groupBy("feed_id", "x", "step").agg(*sums)
+    beside = outer.join(steps, ["feed_id", "x"]).where("step <= fit").groupBy(
+        "feed_id", "band", "x", F.col("fit").alias("step"), "side"
+    ).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    leaves = known.select(
+        "feed_id", "band", "x", "step", F.lit(0).alias("side"), F.col("future").alias("total"), F.lit(1).cast("long").alias("n")
+    ).unionByName(beside)
+    schema = T.StructType([*rows.select(*columns).schema.fields, T.StructField("prediction", T.DoubleType())])
+    # Both sides may come from one table, so their keys need names of their own.
+    leaves = leaves.withColumnsRenamed({"feed_id": "leaf_feed", "band": "leaf_band"})
+    return rows.groupBy("feed_id", "band").cogroup(leaves.groupBy("leaf_feed", "leaf_band")).applyInArrow(_score_band, schema)
 
 
 def merged_lines(moments: DataFrame, key: Sequence[str] = ("feed_id",)) -> DataFrame:
