@@ -56,6 +56,19 @@ def test_errors_equal_those_of_separate_fits(spark):
     assert {tuple(r[:3]): tuple(r[3:]) for r in found} == {k: pytest.approx(v, rel=1e-9) for k, v in expected.items()}
 
 
+def test_trees_at_fits_find_the_nearest_close_of_any_band(spark):
+    """Closes that lie close together and far apart, each row scored once."""
+    rng = random.Random(5)
+    train = [(1, rng.choice([100, 101, 150, -3]) + rng.randrange(40) / 32, float(rng.randrange(90)), rng.randrange(20)) for _ in range(300)]
+    asked = [(1, rng.choice([99, 101, 125, 0]) + rng.randrange(64) / 64, fit) for fit in (0, 3, 9, 30) for _ in range(60)]
+    known = spark.createDataFrame(train, "feed_id long, close double, future double, step int")
+    rows = spark.createDataFrame(asked, "feed_id long, close double, fit int")
+    scored = dated_fits.predict_tree_at(rows, known)
+    assert "Generate" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    expected = [(f, c, fit, tree_by_hand([(x, y) for _, x, y, step in train if step <= fit], c)) for f, c, fit in asked]
+    assert sorted(map(tuple, scored.collect())) == [pytest.approx(row) for row in sorted(expected)]
+
+
 def test_merged_moments_keep_their_precision(spark):
     """Prices far from zero that hardly move, over many steps."""
     rng = np.random.default_rng(1)
