@@ -115,3 +115,21 @@ def test_stored_days_hold_all_symbols(spark, scratch_dir):
     assert [r.action for r in actions.collect()] == ["inserted"] * 40
     assert len(list(Path(scratch_dir, "bars").rglob("*.parquet"))) == 1
     assert incremental.read_store(spark, f"{scratch_dir}/bars").select("symbol").distinct().count() == 40
+
+
+def test_small_batches_are_merged_in_groups_and_read_at_once(spark, scratch_dir, monkeypatch):
+    """Five batches correct the same minute; each but the last also brings a bar of its own."""
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    symbols = spark.createDataFrame([(1, "007")], "feed_id long, symbol string")
+    for number in range(5):
+        times = [0, number + 1] if number < 4 else [0]
+        lines = spark.createDataFrame([(1, str(T0 + 60000 * t)) for t in times] + [(1, "n/a")], "feed_id long, time string")
+        lines = lines.withColumns({c: F.lit(str(number)) for c in ("open", "close", "high", "low", "volume")})
+        lines = lines.withColumn("ingested_at", F.timestamp_millis(F.lit(T0 + number)))
+        for _ in range(2):  # a repeated batch changes nothing
+            incremental.add_lines(spark, lines, symbols, scratch_dir, "made-up", number)
+        stored = incremental.read_store(spark, f"{scratch_dir}/bars").collect()
+        assert {((r.time_ms - T0) // 60000, r.close) for r in stored} == {(0, number), *((t + 1, t) for t in range(min(number + 1, 4)))}
+        assert len(stored) == min(number + 1, 4) + 1 and {r.symbol for r in stored} == {"007"}
+    assert len(list(Path(scratch_dir, "_merges").iterdir())) == 4  # two groups, each merged twice
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 5
