@@ -173,7 +173,11 @@ def lateness(parsed_valid: DataFrame) -> DataFrame:
 
 def gaps(bars: DataFrame) -> DataFrame:
     """Every run of missing minutes between consecutive bars of a feed."""
-    rows = series.previous_in_series(bars.select("feed_id", "time_ms"), "time_ms", "prev")
+    return _missing_between(series.previous_in_series(bars.select("feed_id", "time_ms"), "time_ms", "prev"))
+
+
+def _missing_between(rows: DataFrame) -> DataFrame:
+    """The runs of missing minutes between the bars at ``prev`` and ``time_ms``."""
     rows = rows.where(F.col("time_ms") - F.col("prev") > MINUTE_MS)
     return rows.select(
         "feed_id",
@@ -185,6 +189,24 @@ def gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def day_gaps(bars: DataFrame) -> DataFrame:
+    """What ``gaps_of_days`` needs of each feed's days: the first and last bar, and the bars
+    around every run of missing minutes between them.  ``bars`` has whole days."""
+    in_day = Window.partitionBy("feed_id", "day").orderBy("time_ms")
+    rows = bars.select("feed_id", "day", "time_ms", F.lag("time_ms").over(in_day).alias("prev"))
+    around = F.when(F.col("time_ms") - F.col("prev") > MINUTE_MS, F.struct("prev", "time_ms"))
+    return rows.groupBy("feed_id", "day").agg(
+        F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms"), F.collect_list(around).alias("around")
+    )
+
+
+def gaps_of_days(days: DataFrame) -> DataFrame:
+    """The table ``gaps`` from the day summaries of ``day_gaps``."""
+    before = F.lag("last_ms").over(Window.partitionBy("feed_id").orderBy("day"))
+    nights = days.select("feed_id", before.alias("prev"), F.col("first_ms").alias("time_ms"))
+    return _missing_between(nights.unionByName(days.select("feed_id", F.inline("around"))))
+
+
 def coverage(bars: DataFrame, clean: DataFrame) -> DataFrame:
     """Per feed: first and last bar, bars present, span and missing minutes, coverage,
     and the cleaned bar count."""
