@@ -52,7 +52,7 @@ def write_named(named: DataFrame, out: str) -> list[str]:
             "feed_id", "table_name", "time", "close", F.col("future").alias(_future(coin)),
             F.col("prediction").alias(PREDICTION), F.col("error_pct").alias(ERROR),
         )
-        parquet_sink.write_partitioned(part, f"{out}/coin={coin}", ("feed_id", "table_name", "time"))
+        parquet_sink.write_many_folders(part, f"{out}/coin={coin}", ("feed_id", "table_name", "time"))
     return coins
 
 
