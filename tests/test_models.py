@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.operators import models, split
 
@@ -101,3 +102,16 @@ def test_binned_tree_respects_the_depth_limit(spark):
     # Depth 2 gives at most four leaves, each the mean label of its rows.
     assert 1 < len(predictions) <= 4
     assert min(predictions) >= 0.0 and max(predictions) <= 63.0
+
+
+def test_the_split_works_out_each_pool_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(time_ms):
+        seen.add(1)
+        return time_ms
+
+    counted = F.udf(count, "long")
+    pool = spark.range(400).select(F.lit(1).cast("long").alias("feed_id"), counted("id").alias("time_ms"))
+    assert split.assign_test(pool).where("is_test").count() == 100
+    assert seen.value == 400
